@@ -9,6 +9,12 @@ table of per-partition row counts - one row per partition, so its size is
 bounded by the partition count - gives each partition's starting offset and
 is broadcast back. The sort key must be unique for the numbering to be
 deterministic.
+
+The range boundaries come from a sample of the input, and a re-run of the
+input (a shuffle read, a lost executor) can return rows in another order and
+so draw other boundaries. The tagged rows are therefore checkpointed once to
+the session's shared checkpoint folder, and both the counts and the final
+numbering read that one copy.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.session import ensure_checkpoint_dir
+
 _POSITION_BITS = 33
 
 
@@ -27,6 +35,7 @@ def number_rows(
 ) -> DataFrame:
     """Add ``id_col`` = 1..n following ``order_by`` (ascending, unique)."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(parts, *order_by)
@@ -38,6 +47,7 @@ def number_rows(
                 "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
             }
         )
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: cumulative counts over a bounded, tiny table.
