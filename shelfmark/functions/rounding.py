@@ -60,3 +60,34 @@ def decimal_ratio_half_up(amount: Column | str, divisor: Column | str, scale: in
 def double_half_up(value: Column | str, scale: int) -> Column:
     """Round a double half-up through its shortest decimal text, as Spark's ``round`` does."""
     return F.round(_col(value), scale)
+
+
+def signed_ratio_half_up(num: Column | str, den: Column | str, scale: int) -> Column:
+    """Half-up (away from zero on ties) rounding of an integer ratio of any sign.
+
+    ``den`` must be positive; null when it is zero or null.
+    """
+    n = _col(num).cast(_WIDE)
+    mag = ratio_half_up(F.abs(n), den, scale)
+    return F.when(n < 0, -mag).otherwise(mag)
+
+
+def decimal_div_half_up(amount: Column | str, amount_scale: int, divisor: Column | str, scale: int) -> Column:
+    """Exact ``amount / divisor`` rounded half-up to ``scale`` places, as decimal(28, scale).
+
+    ``amount`` is a decimal with ``amount_scale`` places (or an integer with
+    ``amount_scale`` 0) and ``divisor`` a positive integer count. The division
+    is done on integers - amount*10^amount_scale*10^scale over
+    divisor*10^amount_scale - so no intermediate rounding can move a tie.
+    Null for a zero or null divisor or a null amount.
+    """
+    a = _col(amount)
+    d = _col(divisor)
+    units = (a * F.lit(10**amount_scale)).cast(_WIDE)
+    n = (units * F.lit(10**scale).cast(_WIDE)).cast(_WIDE)
+    den = (d.cast(_WIDE) * F.lit(10**amount_scale).cast(_WIDE)).cast(_WIDE)
+    two_d = F.when(den > 0, (F.lit(2).cast(_WIDE) * den).cast(_WIDE))
+    mag_num = (F.lit(2).cast(_WIDE) * F.abs(n) + den).cast(_WIDE)
+    q = ((mag_num - F.pmod(mag_num, two_d)).cast(_WIDE) / two_d).cast(_WIDE)
+    signed = F.when(n < 0, -q).otherwise(q)
+    return (signed.cast(f"decimal(38,{scale})") / F.lit(10**scale)).cast(f"decimal(28,{scale})")

@@ -59,3 +59,16 @@ def load_clean(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataF
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_lines(read_order_lines(spark, data_dir))
+
+
+def sql_div_half_up(num: str, num_scale: int, den: str, scale: int) -> str:
+    """SQL for exact half-up (ties away from zero) ``num/den`` to ``scale`` places, as DOUBLE.
+
+    ``num`` has ``num_scale`` decimal places and ``den`` is a positive count.
+    """
+    n = f"(CAST(({num}) * {10**num_scale} AS HUGEINT) * {10**scale})"
+    d = f"(CAST({den} AS HUGEINT) * {10**num_scale})"
+    return (
+        f"(CASE WHEN ({den}) > 0 THEN CAST(sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})) AS DOUBLE)"
+        f" / {10**scale}.0 END)"
+    )
