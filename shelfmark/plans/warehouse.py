@@ -8,6 +8,7 @@ from the stored files.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,7 +156,9 @@ def sales_sql(
     """
     register_views(warehouse_tables(spark, data_dir))
     bound = args if args is not None else {"start_date": "2014-01-01", "end_date": "2017-12-31"}
-    params = {k: F.lit(v).cast("date") if k.endswith("_date") else F.lit(v) for k, v in bound.items()}
+    params = {
+        k: dt.date.fromisoformat(v) if k.endswith("_date") and isinstance(v, str) else v for k, v in bound.items()
+    }
     return spark.sql(sql, args=params)
 
 
