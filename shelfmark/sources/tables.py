@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 ORDER_LINES = "order_lines"
 CUSTOMER_SIGNUPS = "customer_signups"
@@ -42,6 +43,21 @@ ORDER_LINE_COLUMNS = (
 )
 
 
+# Types of the export's columns; a stream of arriving line files is read with this schema.
+ORDER_LINES_SCHEMA = StructType(
+    [
+        StructField(
+            name,
+            LongType() if name == "row_id"
+            else DecimalType(18, 4) if name == "sales"
+            else TimestampType() if name == "received_at"
+            else StringType(),
+        )
+        for name in ORDER_LINE_COLUMNS
+    ]
+)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
