@@ -38,9 +38,15 @@ SEGMENT_NOTES = {
 }
 
 
-def feature_table(lines: DataFrame) -> DataFrame:
-    """customer_id, the four features as given (decimal spend) and as doubles with nulls as 0."""
+def feature_table(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """customer_id, the four features as given (decimal spend) and as doubles with nulls as 0.
+
+    With ``customers`` (a ``customer_id`` column), every listed customer gets
+    a row, and one without lines has null features that count as 0.
+    """
     f = segment_features(lines)
+    if customers is not None:
+        f = customers.select("customer_id").distinct().join(f, "customer_id", "left")
     return f.select(
         "customer_id",
         F.col("total_spent"),

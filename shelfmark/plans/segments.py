@@ -32,8 +32,8 @@ class Segmentation:
     names: DataFrame
 
 
-def fit_segments(lines: DataFrame, k: int = 4, seed: int = 42) -> Segmentation:
-    features = SG.feature_table(lines)
+def fit_segments(lines: DataFrame, k: int = 4, seed: int = 42, customers: DataFrame | None = None) -> Segmentation:
+    features = SG.feature_table(lines, customers)
     scaler = SG.fit_scaler(features)
     # The scaler is one row; materialize it once so every use sees the same numbers.
     scaler = features.sparkSession.createDataFrame(scaler.collect(), scaler.schema)
