@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import reports as R
 from shelfmark.operators import segments as SG
+from shelfmark.operators.dbscan import dbscan
 from shelfmark.plans.common import load_clean
 from shelfmark.session import job_folder
 from shelfmark.sources.writers import write_json_record, write_parquet
@@ -126,3 +127,17 @@ def buyer_profile_mix(
     lines = load_clean(spark, data_dir)
     buyers = R.item_buyers(lines, level, value)
     return SG.buyer_profile_mix(buyers, assignments(fit_segments(lines), lines))
+
+
+# Features DBSCAN clusters on, z-scored with the population standard deviation.
+DBSCAN_FEATURES = ("total_spent", "order_count", "avg_order_value")
+
+
+def dbscan_segments(
+    spark: SparkSession, data_dir: str, eps: float = 1.0, min_samples: int = 7
+) -> DataFrame:
+    """customer_id, cluster (0.. by smallest customer id, -1 for noise), is_core."""
+    features = SG.feature_table(load_clean(spark, data_dir))
+    scaler = SG.fit_scaler(features, DBSCAN_FEATURES)
+    scaled = SG.apply_scaler(features, scaler, DBSCAN_FEATURES)
+    return dbscan(scaled, "customer_id", [f"z_{c}" for c in DBSCAN_FEATURES], eps, min_samples)
