@@ -133,7 +133,7 @@ def campaign_rules(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the miners, over views of the input tables.
+# The same results stated in SQL (DuckDB dialect) for the miners, over views of the input tables.
 # ---------------------------------------------------------------------------
 
 

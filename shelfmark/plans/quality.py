@@ -113,7 +113,7 @@ def approx_sales_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# The same results stated in SQL (DuckDB dialect)
 # ---------------------------------------------------------------------------
 
 _F = "CAST({v} AS VARCHAR) AS value, CAST({s} AS VARCHAR) AS should_be, CAST({c} AS VARCHAR) AS context"

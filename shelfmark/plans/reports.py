@@ -176,7 +176,7 @@ def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# The same results stated in SQL (DuckDB dialect)
 # ---------------------------------------------------------------------------
 
 _REV = "CAST(round(sum(sales), 0) AS DECIMAL(28,0))"

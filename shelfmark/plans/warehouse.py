@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from shelfmark.operators import warehouse as W
 from shelfmark.plans.common import load_audit, load_clean, with_audit, with_clean
 from shelfmark.session import job_folder
+from shelfmark.sources.tables import read_order_lines, read_order_lines_csv
 from shelfmark.sources.writers import read_csv, write_csv, write_parquet
 
 
@@ -126,6 +127,17 @@ def export_tables(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return read_csv(spark, details_dir, ORDER_DETAILS_SCHEMA)
 
 
+def csv_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the raw export as CSV with a header and read it back with the typed CSV reader.
+
+    Every row and value survives the trip, including product names with
+    commas, doubled quotes and non-breaking spaces, and null postal codes.
+    """
+    out = output_dir or job_folder(spark, "csv_order_lines")
+    write_csv(read_order_lines(spark, data_dir), out)
+    return read_order_lines_csv(spark, out)
+
+
 # Revenue and orders per segment between two dates, over the warehouse views.
 SEGMENT_REVENUE_BETWEEN = """
 SELECT c.segment, count(DISTINCT o.order_id) AS orders, sum(d.sales) AS revenue
@@ -163,7 +175,7 @@ def sales_sql(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# The same results stated in SQL (DuckDB dialect)
 # ---------------------------------------------------------------------------
 
 PARSE_DATES_SQL = with_audit("SELECT row_id, order_date_text, order_date, ship_date_text, ship_date FROM audit")
@@ -219,6 +231,9 @@ FROM clean"""
 
 EXPORT_TABLES_SQL = FACT_ORDER_DETAILS_SQL
 
+# The raw export, unchanged by the CSV round trip.
+CSV_ORDER_LINES_SQL = "SELECT * FROM order_lines"
+
 LOAD_WAREHOUSE_SQL = with_clean(
     f"""{_SUBS_CTE}{_MODES_CTE}
 SELECT 'ship_modes' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM modes

@@ -8,10 +8,14 @@ columns a job needs.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
+from shelfmark.sources.writers import csv_reader, text_value
+
 ORDER_LINES = "order_lines"
 CUSTOMER_SIGNUPS = "customer_signups"
 INVENTORY = "inventory"
@@ -89,3 +93,26 @@ def read_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STATE_CODES)
+
+
+def _header_key(name: str) -> str:
+    """'Sub-Category' and 'sub_category' both become 'sub_category'."""
+    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+
+def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The flat export from CSV files with a header line, typed by header name.
+
+    Fields holding commas or line breaks are quoted, with quotes inside doubled;
+    an unquoted empty field is null and a quoted one the empty string.
+    Headers may be written as words ('Order ID', 'Sub-Category') or in snake
+    case. Values that do not parse as their type become null.
+    """
+    text = csv_reader(spark).option("mode", "PERMISSIVE").csv(path)
+    by_key = {_header_key(c): c for c in text.columns}
+    missing = [f.name for f in ORDER_LINES_SCHEMA.fields if f.name not in by_key]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns: {', '.join(missing)}")
+    return text.select(
+        *[text_value(F.col(f"`{by_key[f.name]}`")).try_cast(f.dataType).alias(f.name) for f in ORDER_LINES_SCHEMA.fields]
+    )

@@ -8,11 +8,26 @@ explicit schema bound by header name, never inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""'}
+# Quotes doubled inside quoted fields; null as an empty field, the empty string as ""; timestamps keep
+# microseconds; spaces at either end of a value are kept (the writer would trim them by default).
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+# Stands for a quoted empty field while reading; a private-use character absent from real text.
+EMPTY_MARK = "\ue000"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -28,6 +43,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+def csv_reader(spark: SparkSession):
+    """A CSV reader for files written by :func:`write_csv` (headers, doubled quotes, values spanning lines).
+
+    A quoted empty field (the empty string) is read as :data:`EMPTY_MARK` so it
+    stays apart from an unquoted empty field (null); :func:`text_value` turns
+    the mark back into the empty string.
+    """
+    options = dict(_CSV_OPTIONS, emptyValue=EMPTY_MARK, multiLine="true")
+    return spark.read.options(**options)
+
+
+def text_value(col: Column) -> Column:
+    return F.when(col == F.lit(EMPTY_MARK), F.lit("")).otherwise(col)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder with a header, typing columns by header name.
 
@@ -35,8 +65,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     as text under its header name and casting by name keeps the result right
     if columns move.
     """
-    text = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    text = csv_reader(spark).csv(path)
+    return text.select(*[text_value(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_json_record(df: DataFrame, path: str) -> None:
