@@ -141,3 +141,24 @@ def dbscan_segments(
     scaler = SG.fit_scaler(features, DBSCAN_FEATURES)
     scaled = SG.apply_scaler(features, scaler, DBSCAN_FEATURES)
     return dbscan(scaled, "customer_id", [f"z_{c}" for c in DBSCAN_FEATURES], eps, min_samples)
+
+
+def score_with_saved(spark: SparkSession, lines: DataFrame, model_dir: str) -> DataFrame:
+    """Assign customers of ``lines`` to segments with a scaler, model and names saved by
+    :func:`save_segmentation`, without refitting: customer_id, cluster, cluster_name."""
+    scaler = spark.read.parquet(os.path.join(model_dir, "scaler"))
+    model = KMeansModel.load(os.path.join(model_dir, "kmeans_model"))
+    names = spark.read.parquet(os.path.join(model_dir, "centers")).select("cluster", "cluster_name")
+    scaled = SG.apply_scaler(SG.feature_table(lines), scaler)
+    return SG.assign(model, scaled).join(F.broadcast(names), "cluster", "left").select(
+        "customer_id", "cluster", "cluster_name"
+    )
+
+
+def score_saved_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every customer with a saved segmentation; fit and save one first when none is given."""
+    lines = load_clean(spark, data_dir)
+    if model_dir is None:
+        model_dir = job_folder(spark, "segments")
+        save_segmentation(fit_segments(lines), model_dir)
+    return score_with_saved(spark, lines, model_dir)

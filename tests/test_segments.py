@@ -107,3 +107,14 @@ def test_views_over_segments(spark, sf001):
     mix = SP.buyer_profile_mix(spark, sf001).collect()
     assert {r.grain for r in mix} == {"cluster", "cluster_segment"}
     assert SP.segment_crosstab(spark, sf001).count() == 4
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, sf001, tmp_folder):
+    import os
+
+    from shelfmark.plans import segments as P
+
+    out = os.path.join(tmp_folder, "saved-segments")
+    fitted = {r.customer_id: (r.cluster, r.cluster_name) for r in P.segment_customers(spark, sf001, out).collect()}
+    scored = {r.customer_id: (r.cluster, r.cluster_name) for r in P.score_saved_segments(spark, sf001, out).collect()}
+    assert scored == fitted and len(fitted) > 0
