@@ -332,12 +332,12 @@ QUALIFY rank <= 20"""
 TOP_CUSTOMERS_SQL = with_clean(
     """SELECT CAST(row_number() OVER (ORDER BY s DESC NULLS LAST, customer_id) AS INT) AS rank, customer_id, customer_name,
   CAST(round(s, 0) AS DECIMAL(28,0)) AS revenue
-FROM (SELECT customer_id, sum(sales) AS s, arg_max(customer_name, row_id) AS customer_name FROM clean GROUP BY ALL)
+FROM (SELECT customer_id, sum(sales) AS s, arg_max_null(customer_name, row_id) AS customer_name FROM clean GROUP BY ALL)
 QUALIFY rank <= 100"""
 )
 
 ITEM_BUYERS_SQL = with_clean(
-    """SELECT customer_id, arg_max(customer_name, row_id) AS customer_name FROM clean
+    """SELECT customer_id, arg_max_null(customer_name, row_id) AS customer_name FROM clean
 WHERE customer_id IN (SELECT customer_id FROM clean WHERE sub_category = 'Chairs')
 GROUP BY customer_id"""
 )

@@ -88,13 +88,13 @@ def refresh_segments(spark: SparkSession, data_dir: str, output_dir: str | None
 # Merged customers: the latest line per id, overridden by the last sign-up record of the id (name tidied).
 APPEND_CUSTOMERS_SQL = r"""
 WITH base AS (
-  SELECT customer_id, arg_max(customer_name, row_id) AS customer_name, arg_max(segment, row_id) AS segment
+  SELECT customer_id, arg_max_null(customer_name, row_id) AS customer_name, arg_max_null(segment, row_id) AS segment
   FROM order_lines GROUP BY customer_id),
 w AS (
   SELECT customer_id,
-         regexp_replace(regexp_replace(arg_max(customer_name, signup_id), '^\s+|\s+$', '', 'g'), ' {2,}', ' ', 'g')
+         regexp_replace(regexp_replace(arg_max_null(customer_name, signup_id), '^\s+|\s+$', '', 'g'), ' {2,}', ' ', 'g')
            AS customer_name,
-         arg_max(segment, signup_id) AS segment
+         arg_max_null(segment, signup_id) AS segment
   FROM customer_signups GROUP BY customer_id)
 SELECT coalesce(w.customer_id, base.customer_id) AS customer_id,
        CASE WHEN w.customer_id IS NOT NULL THEN w.customer_name ELSE base.customer_name END AS customer_name,
