@@ -204,14 +204,14 @@ def get_entities(vertices: DataFrame, ids: Sequence[str]) -> DataFrame:
     return vertices.join(wanted, "id", "left_semi")
 
 
-def search_entities(vertices: DataFrame, query: str, vtype: str | None = None, limit: int = 50) -> DataFrame:
-    """Case-insensitive literal substring match on id or name, ordered by id."""
+def search_entities(vertices: DataFrame, query: str, vtype: str | None = None, limit: int | None = 50) -> DataFrame:
+    """Case-insensitive literal substring match on id or name; the first ``limit`` by id (all when None)."""
     q = query.lower()
     hit = F.lower(F.col("id")).contains(q) | F.coalesce(F.lower(F.col("name")).contains(q), F.lit(False))
     df = vertices.where(hit)
     if vtype:
         df = df.where(F.col("type") == vtype)
-    return df.orderBy("id").limit(limit)
+    return df if limit is None else df.orderBy("id").limit(limit)
 
 
 def neighbors(vertices: DataFrame, edges: DataFrame, ids: Sequence[str] | DataFrame, max_nodes: int = 100) -> DataFrame:

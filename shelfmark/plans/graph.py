@@ -45,9 +45,13 @@ def search_entities(spark: SparkSession, data_dir: str, query: str = "chair", vt
     return G.search_entities(vertices, query, vtype)
 
 
-def neighbors(spark: SparkSession, data_dir: str, ids: tuple[str, ...] = ("subcat:Chairs", "seg:Corporate")) -> DataFrame:
+def neighbors(
+    spark: SparkSession, data_dir: str, ids: tuple[str, ...] | None = None, query: str = "chair"
+) -> DataFrame:
+    """Outgoing neighbors of ``ids``, or of every vertex matching ``query`` when no ids are given."""
     vertices, edges = graph_tables(spark, data_dir)
-    return G.neighbors(vertices, edges, ids)
+    chosen = ids if ids is not None else G.search_entities(vertices, query, limit=None).select(F.col("id").alias("src"))
+    return G.neighbors(vertices, edges, chosen)
 
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def entities_of_type(spark: SparkSession, data_dir: str, vtype: str = "product",
     return G.entities_of_type(vertices, vtype, query)
 
 
-def ego_subgraph(spark: SparkSession, data_dir: str, query: str = "furniture") -> DataFrame:
+def ego_subgraph(spark: SparkSession, data_dir: str, query: str = "chair") -> DataFrame:
     vertices, edges = graph_tables(spark, data_dir)
     return G.ego_subgraph(vertices, edges, query)
 

@@ -65,7 +65,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_segmentation(seg: Segmentation, out: str) -> None:
     """Persist scaler, model, centers and the metrics record under ``out``."""
     write_parquet(seg.scaler, os.path.join(out, "scaler"))
-    seg.model.write().overwrite().save(os.path.join(out, "kmeans_model"))
+    seg.model.write().save(os.path.join(out, "kmeans_model"))
     centers = SG.centers_table(seg.model, seg.scaler, seg.assigned).join(seg.names, "cluster")
     write_parquet(centers, os.path.join(out, "centers"))
     write_json_record(SG.silhouette(seg.assigned), os.path.join(out, "metrics"))

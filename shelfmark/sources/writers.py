@@ -1,5 +1,9 @@
 """Sinks: Parquet tables, CSV exports with headers, and one-row JSON records.
 
+Every writer creates a new folder and fails if the path exists: jobs write
+under a fresh folder of their own (see :func:`shelfmark.session.job_folder`)
+or under one the caller names, and never delete what is already there.
+
 CSV fields holding the delimiter or quotes are quoted with quotes doubled
 (``escape='"'``), the convention spreadsheet tools read back; the default
 backslash escape would split such fields. Reading a CSV back always uses an
@@ -31,16 +35,16 @@ EMPTY_MARK = "\ue000"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write a new table at ``path``; an existing path is an error, so nothing is ever replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with a header line in every part file."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write a new CSV folder with a header line in every part file; an existing path is an error."""
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def csv_reader(spark: SparkSession):
@@ -71,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_json_record(df: DataFrame, path: str) -> None:
     """Write a small result (such as model metrics) as JSON lines in one file."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.mode("errorifexists").json(path)
 
 
 def read_json_record(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
