@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,22 @@ def warehouse_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     return W.build_warehouse(load_clean(spark, data_dir, dedupe=False), load_clean(spark, data_dir))
 
 
+def new_load_id() -> str:
+    """A load id that sorts after every earlier one: UTC time to the microsecond, then a random suffix."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the eight tables and report (table_name, rows_written)."""
-    out = output_dir or job_folder(spark, "warehouse")
+    """Write the eight tables as a new load and report (table_name, rows_written).
+
+    Each run writes its tables under ``load=<id>`` inside the output folder
+    and, last, a one-row manifest. Readers (:func:`read_warehouse`) take the
+    newest load that has a manifest, so a finished load replaces the earlier
+    contents for every reader, a failed one is never seen, and nothing
+    earlier is deleted.
+    """
+    load_id = new_load_id()
+    out = os.path.join(output_dir or job_folder(spark, "warehouse"), f"{LOAD_KEY}={load_id}")
     tables = warehouse_tables(spark, data_dir)
     counts = []
     for name in W.WAREHOUSE_TABLES:
@@ -87,12 +101,31 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     report = counts[0]
     for c in counts[1:]:
         report = report.unionByName(c)
+    write_parquet(
+        spark.createDataFrame([(load_id, data_dir)], "load_id string, source string")
+        .withColumn("finished_at", F.current_timestamp()),
+        os.path.join(out, MANIFEST),
+    )
     return report
 
 
+LOAD_KEY = "load"
+MANIFEST = "manifest"
+
+
+def latest_load(spark: SparkSession, folder: str) -> str:
+    """Path of the newest finished load under ``folder``."""
+    manifests = spark.read.parquet(os.path.join(folder, f"{LOAD_KEY}=*", MANIFEST))
+    newest = manifests.agg(F.max("load_id")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no finished warehouse load under {folder}")
+    return os.path.join(folder, f"{LOAD_KEY}={newest}")
+
+
 def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables written by :func:`load_warehouse`."""
-    tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in W.WAREHOUSE_TABLES}
+    """The tables of the newest finished load written by :func:`load_warehouse` under ``folder``."""
+    current = latest_load(spark, folder)
+    tables = {name: spark.read.parquet(os.path.join(current, name)) for name in W.WAREHOUSE_TABLES}
     tables["orders"] = tables["orders"].drop("order_year")
     return tables
 

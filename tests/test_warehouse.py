@@ -29,11 +29,24 @@ def test_load_warehouse_writes_eight_tables(spark, sf001, tmp_folder):
     report = WH.load_warehouse(spark, sf001, out)
     assert_same(report, duck(sf001), WH.LOAD_WAREHOUSE_SQL)
     # orders are stored by order year
-    assert any(d.startswith("order_year=") for d in os.listdir(os.path.join(out, "orders")))
+    current = WH.latest_load(spark, out)
+    assert any(d.startswith("order_year=") for d in os.listdir(os.path.join(current, "orders")))
     tables = WH.read_warehouse(spark, out)
     assert set(tables["orders"].columns) == {"order_id", "order_date", "ship_date", "ship_mode_id", "customer_id", "postal_code"}
 
 
+def test_a_second_load_replaces_the_first_for_readers(spark, sf001, tmp_folder):
+    out = os.path.join(tmp_folder, "wh-twice")
+    WH.load_warehouse(spark, sf001, out)
+    first = WH.latest_load(spark, out)
+    WH.load_warehouse(spark, sf001, out)
+    second = WH.latest_load(spark, out)
+    assert second > first and os.path.isdir(first)
+    # a load that never finished (no manifest) is not read
+    os.makedirs(os.path.join(out, "load=99999999T999999999999-unfinished", "customers"))
+    assert WH.latest_load(spark, out) == second
+
+
 def test_order_detail_ids_are_gap_free(spark, sf01):
     df = WH.fact_order_details(spark, sf01)
     stats = df.selectExpr("min(order_detail_id)", "max(order_detail_id)", "count(*)", "count(distinct order_detail_id)").first()
