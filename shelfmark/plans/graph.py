@@ -17,14 +17,29 @@ def graph_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return G.build_graph(load_clean(spark, data_dir))
 
 
-def build_knowledge_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write vertices and edges; return the vertices with their out-degree."""
+def write_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
+    """Build the graph from the order lines and store vertices and edges under a new folder; return it."""
     out = output_dir or job_folder(spark, "knowledge_graph")
     vertices, edges = graph_tables(spark, data_dir)
     write_parquet(vertices, os.path.join(out, "vertices"))
     write_parquet(edges, os.path.join(out, "edges"))
-    v = spark.read.parquet(os.path.join(out, "vertices"))
-    e = spark.read.parquet(os.path.join(out, "edges"))
+    return out
+
+
+def read_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Vertices and edges stored by :func:`write_graph`."""
+    return spark.read.parquet(os.path.join(folder, "vertices")), spark.read.parquet(os.path.join(folder, "edges"))
+
+
+def stored_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Build and store the graph once, then read it: lookups that touch vertices or edges
+    several times scan the stored tables instead of re-deriving the graph from the lines."""
+    return read_graph(spark, write_graph(spark, data_dir))
+
+
+def build_knowledge_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write vertices and edges; return the vertices with their out-degree."""
+    v, e = read_graph(spark, write_graph(spark, data_dir, output_dir))
     degree = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_edges"))
     return v.join(degree, "id", "left").select(
         "id", "type", "name", "attrs", F.coalesce(F.col("out_edges"), F.lit(0)).alias("out_edges")
@@ -36,12 +51,12 @@ DEFAULT_ENTITY_IDS = ("cat:Furniture", "subcat:Chairs", "seg:Consumer", "region:
 
 
 def get_entities(spark: SparkSession, data_dir: str, ids: tuple[str, ...] = DEFAULT_ENTITY_IDS) -> DataFrame:
-    vertices, _ = graph_tables(spark, data_dir)
+    vertices, _ = stored_graph(spark, data_dir)
     return G.get_entities(vertices, ids)
 
 
 def search_entities(spark: SparkSession, data_dir: str, query: str = "chair", vtype: str | None = None) -> DataFrame:
-    vertices, _ = graph_tables(spark, data_dir)
+    vertices, _ = stored_graph(spark, data_dir)
     return G.search_entities(vertices, query, vtype)
 
 
@@ -49,30 +64,30 @@ def neighbors(
     spark: SparkSession, data_dir: str, ids: tuple[str, ...] | None = None, query: str = "chair"
 ) -> DataFrame:
     """Outgoing neighbors of ``ids``, or of every vertex matching ``query`` when no ids are given."""
-    vertices, edges = graph_tables(spark, data_dir)
+    vertices, edges = stored_graph(spark, data_dir)
     chosen = ids if ids is not None else G.search_entities(vertices, query, limit=None).select(F.col("id").alias("src"))
     return G.neighbors(vertices, edges, chosen)
 
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    vertices, edges = graph_tables(spark, data_dir)
+    vertices, edges = stored_graph(spark, data_dir)
     return G.graph_stats(vertices, edges)
 
 
 def entities_of_type(spark: SparkSession, data_dir: str, vtype: str = "product", query: str | None = None) -> DataFrame:
-    vertices, _ = graph_tables(spark, data_dir)
+    vertices, _ = stored_graph(spark, data_dir)
     return G.entities_of_type(vertices, vtype, query)
 
 
 def ego_subgraph(spark: SparkSession, data_dir: str, query: str = "chair") -> DataFrame:
-    vertices, edges = graph_tables(spark, data_dir)
+    vertices, edges = stored_graph(spark, data_dir)
     return G.ego_subgraph(vertices, edges, query)
 
 
 def induced_subgraph(
     spark: SparkSession, data_dir: str, types: tuple[str, ...] = ("category", "subcategory", "product")
 ) -> DataFrame:
-    vertices, edges = graph_tables(spark, data_dir)
+    vertices, edges = stored_graph(spark, data_dir)
     return G.induced_subgraph(vertices, edges, types)
 
 
