@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.rounding import product_ratio_half_up, ratio_half_up
 from shelfmark.functions.tiers import CLV_TIERS, MINER_RECENCY_TIERS, PRICE_TIERS, Bands, assign_tier
 from shelfmark.operators.numbering import number_rows
+from shelfmark.functions.scalars import with_row
 
 RULE_COLUMNS = [
     "antecedent",
@@ -95,7 +96,7 @@ def raw_confidence() -> Column:
 
 def with_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the one-row ``n_total`` table to every row (broadcast of one row)."""
-    return counts.crossJoin(F.broadcast(totals))
+    return counts.transform(with_row(totals))
 
 
 def unrounded_metrics(counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ def customer_recency_tier(lines: DataFrame, bands: Bands = MINER_RECENCY_TIERS)
     """customer_id, recency_tier: days from the customer's last order to the data's last order."""
     latest = lines.agg(F.max("order_date").alias("_as_of"))
     per_customer = lines.groupBy("customer_id").agg(F.max("order_date").alias("_last"))
-    return per_customer.crossJoin(F.broadcast(latest)).select(
+    return per_customer.transform(with_row(latest)).select(
         "customer_id", assign_tier(F.datediff("_as_of", "_last"), bands).alias("recency_tier")
     )
 
@@ -523,7 +524,7 @@ def subcat_cross_recommend(
     s_a = pairs.groupBy("a").agg(F.sum("n_ab").alias("s_a"))
     s_b = pairs.groupBy("b").agg(F.sum("n_ab").alias("s_b"))
     total = pairs.agg(F.sum("n_ab").alias("t"))
-    df = pairs.join(s_a, "a").join(s_b, "b").crossJoin(F.broadcast(total))
+    df = pairs.join(s_a, "a").join(s_b, "b").transform(with_row(total))
     p_b = F.col("s_b").cast("double") / F.col("t").cast("double")
     conf = F.col("n_ab").cast("double") / F.col("s_a").cast("double")
     lift = conf / F.greatest(p_b, F.lit(floor))

@@ -19,6 +19,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from shelfmark.functions.scalars import with_row
 
 
 def baskets(lines: DataFrame, item_col: str = "sub_category") -> DataFrame:
@@ -60,7 +61,7 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.01, max_k: in
         basket_df.select(F.explode("items").alias("item"))
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("count"))
-        .crossJoin(F.broadcast(floor))
+        .transform(with_row(floor))
         .where(F.col("count") >= F.col("_floor"))
     )
     out = singles.select(F.array("item").alias("items"), "count")
@@ -81,12 +82,12 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.01, max_k: in
                 kept.select(F.explode(expr).alias("items"))
                 .groupBy("items")
                 .agg(F.count(F.lit(1)).alias("count"))
-                .crossJoin(F.broadcast(floor))
+                .transform(with_row(floor))
                 .where(F.col("count") >= F.col("_floor"))
                 .select("items", "count")
             )
             out = out.unionByName(counted)
-    return out.crossJoin(F.broadcast(total)).select(
+    return out.transform(with_row(total)).select(
         "items", F.col("count").cast("long"), (F.col("count") / F.col("_b")).alias("support")
     )
 
@@ -98,7 +99,7 @@ def _fpgrowth_itemsets(basket_df: DataFrame, total: DataFrame, min_support: floa
         basket_df.where(F.size("items") > 0)
     )
     sets = model.freqItemsets.where(F.size("items") <= max_k)
-    return sets.crossJoin(F.broadcast(total)).select(
+    return sets.transform(with_row(total)).select(
         F.sort_array("items").alias("items"), F.col("freq").cast("long").alias("count"),
         (F.col("freq") / F.col("_b")).alias("support"),
     )
@@ -133,7 +134,7 @@ def association_rules(
     )
     ca = itemsets.select(F.col("items").alias("antecedent"), F.col("count").alias("c_a"))
     cb = itemsets.select(F.col("items").alias("consequent"), F.col("count").alias("c_b"))
-    df = split.join(ca, "antecedent").join(cb, "consequent").crossJoin(F.broadcast(basket_count))
+    df = split.join(ca, "antecedent").join(cb, "consequent").transform(with_row(basket_count))
     conf = F.col("c_ab") / F.col("c_a")
     lift = F.col("c_ab").cast("double") * F.col("_b").cast("double") / (F.col("c_a").cast("double") * F.col("c_b").cast("double"))
     supp_b = F.col("c_b") / F.col("_b")
@@ -178,7 +179,7 @@ def basket_stats(basket_df: DataFrame) -> DataFrame:
     """Basket count, number of distinct items and the sorted item list (a vocabulary)."""
     items = basket_df.select(F.explode("items").alias("item")).distinct()
     listed = items.agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return basket_count(basket_df).crossJoin(listed).select(
+    return basket_count(basket_df).transform(with_row(listed)).select(
         F.col("_b").cast("long").alias("baskets"), F.size("items").cast("long").alias("distinct_items"), "items"
     )
 

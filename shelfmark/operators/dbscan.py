@@ -71,9 +71,12 @@ def _box_gaps(p: str, k: str, side: float, d: int) -> tuple[Column, Column]:
     return _sq(near), _sq(far)
 
 
-def _offsets(spark, d: int, reach: int, with_zero: bool) -> DataFrame:
-    rows = [o for o in itertools.product(range(-reach, reach + 1), repeat=d) if with_zero or any(o)]
-    return spark.createDataFrame(rows, [f"o{i}" for i in range(d)])
+def _with_offsets(df: DataFrame, d: int, reach: int, with_zero: bool) -> DataFrame:
+    """One row per input row and cell offset (o0..o{d-1}) within ``reach`` steps: a fixed literal list of
+    at most (2*reach+1)**d offsets exploded in place, so no join is planned."""
+    offsets = [o for o in itertools.product(range(-reach, reach + 1), repeat=d) if with_zero or any(o)]
+    literal = F.array(*[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o)]) for o in offsets])
+    return df.withColumn("_o", F.explode(literal)).select("*", *[F.col(f"_o.o{i}").alias(f"o{i}") for i in range(d)]).drop("_o")
 
 
 def _shifted(prefix_from: str, prefix_to: str, d: int) -> dict[str, Column]:
@@ -100,7 +103,6 @@ def _join_on_cells(left: DataFrame, lp: str, right: DataFrame, rp: str, d: int,
 
 def core_points(pts: DataFrame, d: int, side: float, eps2: float, min_samples: int) -> DataFrame:
     """``id`` of every core point."""
-    spark = pts.sparkSession
     reach = math.ceil(math.sqrt(d))
     cells = pts.groupBy(*[f"c{i}" for i in range(d)]).agg(F.count(F.lit(1)).alias("n"))
     dense = _join_on_cells(_rename(pts, "", d), "", _rename(cells.where(F.col("n") >= min_samples), "k", d, False),
@@ -110,7 +112,7 @@ def core_points(pts: DataFrame, d: int, side: float, eps2: float, min_samples: i
     ).select("pid", *[f"px{i}" for i in range(d)], *[F.col(f"pc{i}") for i in range(d)])
     near, far = _box_gaps("p", "k", side, d)
     reachable = (
-        sparse.crossJoin(F.broadcast(_offsets(spark, d, reach, True)))
+        _with_offsets(sparse, d, reach, True)
         .withColumns(_shifted("p", "k", d))
         .withColumns({"_near": near, "_far": far})
         .where(F.col("_near") <= F.lit(eps2))
@@ -132,12 +134,10 @@ def core_points(pts: DataFrame, d: int, side: float, eps2: float, min_samples: i
 
 def _cell_links(cores: DataFrame, d: int, side: float, eps2: float) -> DataFrame:
     """Pairs (a cell, b cell) of neighboring core cells, a < b, with a core of each within eps."""
-    spark = cores.sparkSession
     reach = math.ceil(math.sqrt(d))
     core_cells = cores.select(*[f"c{i}" for i in range(d)]).distinct()
     candidates = _join_on_cells(
-        _rename(core_cells, "a", d, False)
-        .crossJoin(F.broadcast(_offsets(spark, d, reach, False)))
+        _with_offsets(_rename(core_cells, "a", d, False), d, reach, False)
         .withColumns(_shifted("a", "b", d))
         .where(F.struct(*_cell_key("a", d)) < F.struct(*_cell_key("b", d))),
         "b",
@@ -228,8 +228,7 @@ def dbscan(
     others = pts.join(core_ids, "id", "left_anti")
     near, far = _box_gaps("p", "k", side, d)
     around = (
-        _rename(others, "p", d)
-        .crossJoin(F.broadcast(_offsets(pts.sparkSession, d, reach, True)))
+        _with_offsets(_rename(others, "p", d), d, reach, True)
         .withColumns(_shifted("p", "k", d))
         .withColumns({"_near": near, "_far": far})
         .where(F.col("_near") <= F.lit(eps2))

@@ -24,6 +24,7 @@ from shelfmark.functions.tiers import (
     assign_tier,
 )
 from shelfmark.operators.stats import exact_percentiles
+from shelfmark.functions.scalars import with_row
 
 DAYS_PER_YEAR_X100 = 36525  # 365.25 days per year, times 100
 
@@ -57,7 +58,7 @@ def date_span(lines: DataFrame) -> DataFrame:
 def purchase_frequency(lines: DataFrame) -> DataFrame:
     """Distinct orders per year of the whole data span, 2 dp; null when the span is 0."""
     orders = lines.groupBy("customer_id").agg(F.countDistinct("order_id").alias("order_count"))
-    return orders.crossJoin(F.broadcast(date_span(lines))).select(
+    return orders.transform(with_row(date_span(lines))).select(
         "customer_id",
         "order_count",
         F.when(
@@ -78,7 +79,7 @@ def customer_quartile_tier(lines: DataFrame) -> DataFrame:
         .when(t <= F.col("p75"), "Gold")
         .otherwise("Platinum")
     )
-    return totals.crossJoin(F.broadcast(edges)).select("customer_id", "total_spent", tier.alias("spend_tier"))
+    return totals.transform(with_row(edges)).select("customer_id", "total_spent", tier.alias("spend_tier"))
 
 
 def order_dates(lines: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def customer_profile_table(
         F.countDistinct("order_id").alias("order_count"),
         F.max("order_date").alias("_last"),
     )
-    prof = base.crossJoin(F.broadcast(as_of_df)).withColumn(
+    prof = base.transform(with_row(as_of_df)).withColumn(
         "days_since_last", F.datediff("as_of", "_last").cast("int")
     )
     aff = category_affinity(lines)
@@ -190,7 +191,7 @@ def customer_subcategory_stats(lines: DataFrame, as_of: DataFrame | None = None)
         F.sum("sales").cast("decimal(28,4)").alias("spend"),
         F.max("order_date").alias("_last"),
     )
-    return agg.crossJoin(F.broadcast(as_of_df)).select(
+    return agg.transform(with_row(as_of_df)).select(
         "customer_id",
         "sub_category",
         "lines",

@@ -30,6 +30,7 @@ from shelfmark.functions.tiers import (
 )
 from shelfmark.operators.features import customer_profile_table
 from shelfmark.operators.reports import customer_product_stats, top_products_by_sales
+from shelfmark.functions.scalars import with_row
 
 VERTEX_COLUMNS = ["id", "type", "name", "attrs"]
 EDGE_COLUMNS = ["src", "dst", "label", "count", "total", "days_since"]
@@ -155,7 +156,7 @@ def bought_subcategory_edges(lines: DataFrame) -> DataFrame:
         lines.where(F.col("sub_category").isNotNull())
         .groupBy("customer_id", "sub_category")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("sales").alias("s"), F.max("order_date").alias("last"))
-        .crossJoin(F.broadcast(as_of))
+        .transform(with_row(as_of))
     )
     return _edge(agg, F.concat(F.lit("cust:"), F.col("customer_id")), F.concat(F.lit("subcat:"), F.col("sub_category")),
                  "bought_subcategory", F.col("n"), F.col("s"), F.datediff("as_of", "last"))

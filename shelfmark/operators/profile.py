@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import year_month
 from shelfmark.operators.stats import exact_percentiles
+from shelfmark.functions.scalars import with_row
 
 
 def numeric_summary(lines: DataFrame, col: str = "sales", tie_breaker: str = "row_id") -> DataFrame:
@@ -25,7 +26,7 @@ def numeric_summary(lines: DataFrame, col: str = "sales", tie_breaker: str = "ro
         F.max(F.col(col)).cast("double").alias("max"),
     )
     q = exact_percentiles(values, col, [0.25, 0.5, 0.75], tie_breaker)
-    return basic.crossJoin(q).select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    return basic.transform(with_row(q)).select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def sales_histogram(lines: DataFrame, col: str = "sales", bins: int = 25) -> DataFrame:
@@ -40,12 +41,12 @@ def sales_histogram(lines: DataFrame, col: str = "sales", bins: int = 25) -> Dat
     )
     idx = F.when(F.col("_w") > 0, F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1).otherwise(F.lit(1))
     counted = (
-        values.crossJoin(F.broadcast(bounds))
+        values.transform(with_row(bounds))
         .select(F.least(idx, F.lit(bins)).cast("int").alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(bounds)
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).transform(with_row(bounds))
     return all_bins.join(counted, "bin", "left").select(
         "bin",
         (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
@@ -88,7 +89,7 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Total rows and rows that repeat an earlier row in every column."""
     total = raw.agg(F.count(F.lit(1)).alias("total_rows"))
     distinct = raw.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    return total.crossJoin(distinct).select(
+    return total.transform(with_row(distinct)).select(
         "total_rows", (F.col("total_rows") - F.col("_distinct")).alias("repeated_rows")
     )
 
@@ -126,7 +127,7 @@ def iqr_outliers(lines: DataFrame, col: str = "sales", k: float = 1.5) -> DataFr
     v = F.col(col).cast("double")
     return (
         lines.where(F.col(col).isNotNull())
-        .crossJoin(F.broadcast(fences))
+        .transform(with_row(fences))
         .where((v < F.col("lower_bound")) | (v > F.col("upper_bound")))
         .select("row_id", col, "lower_bound", "upper_bound")
     )

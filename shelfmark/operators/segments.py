@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from shelfmark.operators.features import segment_features
 from shelfmark.operators.numbering import number_rows
+from shelfmark.functions.scalars import with_row
 
 FEATURES = ("total_spent", "order_count", "avg_order_value", "purchase_frequency")
 
@@ -71,7 +72,7 @@ def apply_scaler(features: DataFrame, scaler: DataFrame, cols: tuple[str, ...] =
         f"z_{c}": F.when(F.col(f"std_{c}") > 0, (F.col(f"x_{c}") - F.col(f"mean_{c}")) / F.col(f"std_{c}")).otherwise(F.lit(0.0))
         for c in cols
     }
-    scaled = features.crossJoin(F.broadcast(scaler)).withColumns(z).drop(*scaler.columns)
+    scaled = features.transform(with_row(scaler)).withColumns(z).drop(*scaler.columns)
     return VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(scaled)
 
 
@@ -105,7 +106,7 @@ def centers_table(model: KMeansModel, scaler: DataFrame, assigned: DataFrame, co
         [(i, *[float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
         StructType([StructField("cluster", IntegerType())] + [StructField(f"c_{c}", DoubleType()) for c in cols]),
     )
-    original = centers.crossJoin(F.broadcast(scaler)).select(
+    original = centers.transform(with_row(scaler)).select(
         "cluster", *[(F.col(f"c_{c}") * F.col(f"std_{c}") + F.col(f"mean_{c}")).alias(f"center_{c}") for c in cols]
     )
     means = assigned.groupBy("cluster").agg(
@@ -180,7 +181,7 @@ def segment_sizes(assigned: DataFrame, names: DataFrame) -> DataFrame:
     return (
         assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"))
         .join(names, "cluster")
-        .crossJoin(F.broadcast(total))
+        .transform(with_row(total))
         .select("cluster", "cluster_name", "customers", F.round(F.col("customers") * 100.0 / F.col("_n"), 2).alias("percent"))
     )
 

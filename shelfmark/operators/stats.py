@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.numbering import number_rows
+from shelfmark.functions.scalars import with_row
 
 
 def exact_percentiles(df: DataFrame, value_col: str, probs: list[float], tie_breaker: str) -> DataFrame:
@@ -29,7 +30,7 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: list[float], tie_bre
     for p in probs:
         pos = F.lit(p) * (F.col("_n") - F.lit(1))
         wanted.append((p, F.floor(pos) + 1, F.ceil(pos) + 1, pos - F.floor(pos)))
-    picked = ranked.crossJoin(F.broadcast(n))
+    picked = ranked.transform(with_row(n))
     cond = None
     for _, lo, hi, _ in wanted:
         c = (F.col("_i") == lo) | (F.col("_i") == hi)
@@ -41,7 +42,7 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: list[float], tie_bre
         hi_v = F.max(F.when(F.col("_i") == hi, F.col("_v")))
         frac_v = F.max(frac)
         aggs.append((lo_v + (hi_v - lo_v) * frac_v).alias(percentile_name(p)))
-    return n.crossJoin(near.agg(*aggs)).drop("_n")
+    return n.transform(with_row(near.agg(*aggs))).drop("_n")
 
 
 def percentile_name(p: float) -> str:
