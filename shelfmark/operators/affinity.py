@@ -14,7 +14,7 @@ antecedent and consequent values are the sets of values on its lines, so
 
 Plans avoid the obvious single-machine shapes: marginals and joint counts are
 distinct-count aggregations with map-side partial aggregation, the order
-count ``N`` is a one-row table broadcast to every task, and pair miners drop
+count ``N`` is a one-row result attached as a scalar subquery, and pair miners drop
 items that cannot reach the pair threshold before forming pairs.
 """
 
@@ -95,7 +95,7 @@ def raw_confidence() -> Column:
 
 
 def with_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the one-row ``n_total`` table to every row (broadcast of one row)."""
+    """Attach the one-row ``n_total`` table to every row (as a scalar subquery)."""
     return counts.transform(with_row(totals))
 
 

@@ -3,8 +3,8 @@
 All inputs are clean lines. Aggregations key on the entity (customer,
 order, product) and rely on map-side partial aggregation, which keeps a
 customer holding a tenth of all lines from landing whole in one task.
-Data-wide scalars (the date span, the latest order date) are one-row tables
-broadcast to every task instead of values collected to the driver.
+Data-wide scalars (the date span, the latest order date) are one-row results
+attached as scalar subqueries instead of values collected to the driver.
 """
 
 from __future__ import annotations
