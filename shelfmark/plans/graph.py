@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import graph as G
 from shelfmark.plans.common import load_clean, with_clean
 from shelfmark.session import job_folder
-from shelfmark.sources.writers import write_parquet
+from shelfmark.sources.writers import write_tables
 
 
 def graph_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -21,8 +21,7 @@ def write_graph(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Build the graph from the order lines and store vertices and edges under a new folder; return it."""
     out = output_dir or job_folder(spark, "knowledge_graph")
     vertices, edges = graph_tables(spark, data_dir)
-    write_parquet(vertices, os.path.join(out, "vertices"))
-    write_parquet(edges, os.path.join(out, "edges"))
+    write_tables({"vertices": vertices, "edges": edges}, out)
     return out
 
 

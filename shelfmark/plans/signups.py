@@ -21,7 +21,7 @@ from shelfmark.plans.segments import fit_segments, save_segmentation
 from shelfmark.plans.warehouse import warehouse_tables
 from shelfmark.session import job_folder
 from shelfmark.sources.tables import read_order_lines, read_signups
-from shelfmark.sources.writers import write_parquet
+from shelfmark.sources.writers import write_tables
 
 
 def merge_signups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -50,8 +50,7 @@ def append_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the tables the sign-ups change and return the merged customers (id, name, segment, source)."""
     out = output_dir or job_folder(spark, "signups")
     merged = merge_signups(spark, data_dir)
-    for name in CHANGED_TABLES:
-        write_parquet(merged[name], os.path.join(out, name))
+    write_tables({name: merged[name] for name in CHANGED_TABLES}, out)
     return spark.read.parquet(os.path.join(out, "customers"))
 
 
@@ -72,8 +71,7 @@ def refresh_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_dir or job_folder(spark, "refresh")
     merged = merge_signups(spark, data_dir)
-    for name in CHANGED_TABLES:
-        write_parquet(merged[name], os.path.join(out, "warehouse", name))
+    write_tables({name: merged[name] for name in CHANGED_TABLES}, os.path.join(out, "warehouse"))
     stored = {name: spark.read.parquet(os.path.join(out, "warehouse", name)) for name in CHANGED_TABLES}
     customers = stored["customers"]
     seg = fit_segments(merged_lines(stored), customers=customers.select("customer_id"))

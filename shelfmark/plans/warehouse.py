@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,19 +86,25 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     load_id = new_load_id()
     out = os.path.join(output_dir or job_folder(spark, "warehouse"), f"{LOAD_KEY}={load_id}")
     tables = warehouse_tables(spark, data_dir)
-    counts = []
-    for name in W.WAREHOUSE_TABLES:
-        df = tables[name]
+
+    def write(name: str) -> None:
         path = os.path.join(out, name)
         if name == "orders":
-            write_parquet(df.withColumn("order_year", F.year("order_date")), path, ["order_year"])
+            write_parquet(tables[name].withColumn("order_year", F.year("order_date")), path, ["order_year"])
         else:
-            write_parquet(df, path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("rows_written")).select(
-                F.lit(name).alias("table_name"), "rows_written"
-            )
+            write_parquet(tables[name], path)
+
+    # The eight writes are independent Spark jobs; submitting them together lets the small ones share
+    # the cluster with the large ones instead of waiting in line.
+    with ThreadPoolExecutor(max_workers=len(W.WAREHOUSE_TABLES)) as pool:
+        for done in [pool.submit(write, name) for name in W.WAREHOUSE_TABLES]:
+            done.result()
+    counts = [
+        spark.read.parquet(os.path.join(out, name)).agg(F.count(F.lit(1)).cast("long").alias("rows_written")).select(
+            F.lit(name).alias("table_name"), "rows_written"
         )
+        for name in W.WAREHOUSE_TABLES
+    ]
     report = counts[0]
     for c in counts[1:]:
         report = report.unionByName(c)

@@ -12,6 +12,9 @@ explicit schema bound by header name, never inference.
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,3 +83,14 @@ def write_json_record(df: DataFrame, path: str) -> None:
 
 def read_json_record(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
+
+
+def write_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Write each table to ``root/<name>`` as new Parquet folders.
+
+    The writes are independent Spark jobs submitted together, so small
+    tables share the cluster with large ones instead of waiting in line.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for done in [pool.submit(write_parquet, df, os.path.join(root, name)) for name, df in tables.items()]:
+            done.result()
