@@ -119,7 +119,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for first, sets in _shingle_sets(batch.column("text")):
                 offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("node")[first : first + len(sets)], lists], names=["node", "shingles"])
+                some = pa.array([len(s) > 0 for s in sets])  # a repeated doc_id may also have a text without words
+                rows = pa.RecordBatch.from_arrays([batch.column("node")[first : first + len(sets)], lists], names=["node", "shingles"])
+                yield rows.filter(some)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node")
     return texts.mapInArrow(run, "node long, shingles array<long>")
