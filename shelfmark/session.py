@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -29,7 +30,7 @@ def build_session(
     Adaptive query execution re-plans joins and coalesces partitions at run
     time, and its skew-join handling splits oversized shuffle partitions; time
     is pinned to UTC so dates derived from timestamps do not depend on the
-    machine.
+    machine. Streaming state is kept in RocksDB, since it may outgrow memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +41,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     }
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
