@@ -360,25 +360,37 @@ def subcategory_product(lines: DataFrame, top_n: int = 20) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+PAIR_BLOCK = 256
+
+
+def _basket_pairs(basket_items: DataFrame, block_items: int = PAIR_BLOCK) -> DataFrame:
+    """All pairs a < b of distinct items of each basket: basket, a, b.
+
+    A large basket is cut into blocks of about ``block_items`` items, and each pair of blocks is a join key
+    of its own, so the pairs of one huge basket spread over many tasks.
+    """
+    sizes = basket_items.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("blocks"))
+    placed = basket_items.join(sizes, "basket").select(
+        "basket", "item", F.pmod(F.xxhash64("item"), "blocks").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    )
+    left = placed.select("basket", F.col("item").alias("a"), F.col("own").alias("row"), F.col("other").cast("long").alias("column"))
+    right = placed.select("basket", F.col("item").alias("b"), F.col("other").cast("long").alias("row"), F.col("own").alias("column"))
+    return left.join(right, ["basket", "row", "column"]).where("a < b").select("basket", "a", "b")
+
+
 def item_pair_counts(basket_items: DataFrame, min_item_count: int, min_pair_count: int) -> tuple[DataFrame, DataFrame]:
     """Distinct-basket counts of items and of ordered item pairs.
 
     ``basket_items`` has columns (basket, item). Items held by fewer than
     ``min_item_count`` baskets cannot reach ``min_pair_count`` and are dropped
-    before pairing. Each unordered pair is formed once (a < b) by a self-join
-    on the basket key - adaptive execution splits a basket key that is far
-    larger than the rest - and mirrored after counting.
+    before pairing. Each unordered pair is formed once (a < b) and mirrored after counting.
     Returns (item counts: item, n; pair counts: a, b, n_ab).
     """
     bi = basket_items.where(F.col("basket").isNotNull() & F.col("item").isNotNull()).distinct()
     item_n = bi.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     keep = item_n.where(F.col("n") >= max(min_item_count, min_pair_count)).select("item")
-    frequent = bi.join(keep, "item", "left_semi")
-    left = frequent.select("basket", F.col("item").alias("a"))
-    right = frequent.select("basket", F.col("item").alias("b"))
     pairs = (
-        left.join(right, "basket")
-        .where(F.col("a") < F.col("b"))
+        _basket_pairs(bi.join(keep, "item", "left_semi"))
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("n_ab"))
         .where(F.col("n_ab") >= min_pair_count)

@@ -95,10 +95,11 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.01, max_k: in
 def _fpgrowth_itemsets(basket_df: DataFrame, total: DataFrame, min_support: float, max_k: int) -> DataFrame:
     from pyspark.ml.fpm import FPGrowth
 
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(
-        basket_df.where(F.size("items") > 0)
-    )
-    sets = model.freqItemsets.where(F.size("items") <= max_k)
+    # FP-growth sees the filled baskets only, while support is a share of all, so its floor is scaled to them.
+    baskets, filled = basket_df.agg(F.count(F.lit(1)), F.count_if(F.size("items") > 0)).first()
+    share = min(1.0, min_support * baskets / max(filled, 1) * (1 - 1e-9))
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=1.0).fit(basket_df.where(F.size("items") > 0))
+    sets = model.freqItemsets.where((F.size("items") <= max_k) & (F.col("freq") >= min_support * baskets))
     return sets.transform(with_row(total)).select(
         F.sort_array("items").alias("items"), F.col("freq").cast("long").alias("count"),
         (F.col("freq") / F.col("_b")).alias("support"),

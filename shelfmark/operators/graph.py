@@ -205,8 +205,8 @@ def get_entities(vertices: DataFrame, ids: Sequence[str]) -> DataFrame:
     return vertices.join(wanted, "id", "left_semi")
 
 
-def search_entities(vertices: DataFrame, query: str, vtype: str | None = None, limit: int | None = 50) -> DataFrame:
-    """Case-insensitive literal substring match on id or name; the first ``limit`` by id (all when None)."""
+def search_entities(vertices: DataFrame, query: str, vtype: str | None = None, limit: int | None = None) -> DataFrame:
+    """Case-insensitive literal substring match on id or name; all hits, or the first ``limit`` by id."""
     q = query.lower()
     hit = F.lower(F.col("id")).contains(q) | F.coalesce(F.lower(F.col("name")).contains(q), F.lit(False))
     df = vertices.where(hit)
@@ -215,15 +215,17 @@ def search_entities(vertices: DataFrame, query: str, vtype: str | None = None, l
     return df if limit is None else df.orderBy("id").limit(limit)
 
 
-def neighbors(vertices: DataFrame, edges: DataFrame, ids: Sequence[str] | DataFrame, max_nodes: int = 100) -> DataFrame:
-    """Outgoing neighbors of the given vertices with edge and neighbor attributes,
-    at most max_nodes per source (ordered by neighbor id)."""
+def neighbors(vertices: DataFrame, edges: DataFrame, ids: Sequence[str] | DataFrame, max_nodes: int | None = None) -> DataFrame:
+    """Outgoing neighbors of the given vertices with edge and neighbor attributes;
+    all of them, or the first ``max_nodes`` of each source by neighbor id."""
     src = ids if isinstance(ids, DataFrame) else vertices.sparkSession.createDataFrame([(i,) for i in ids], "src string")
     out = edges.join(src, "src", "left_semi").join(
         vertices.select(F.col("id").alias("dst"), F.col("type").alias("dst_type"), F.col("name").alias("dst_name"),
                         F.col("attrs").alias("dst_attrs")),
         "dst",
     )
+    if max_nodes is None:
+        return out
     w = Window.partitionBy("src").orderBy("dst", "label")
     return out.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= max_nodes).drop("_n")
 
@@ -239,8 +241,8 @@ def graph_stats(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return per_type.unionByName(total_edges)
 
 
-def entities_of_type(vertices: DataFrame, vtype: str, query: str | None = None, limit: int = 500) -> DataFrame:
-    """One type's vertices with each attribute as a column; search first, then cut."""
+def entities_of_type(vertices: DataFrame, vtype: str, query: str | None = None, limit: int | None = None) -> DataFrame:
+    """One type's vertices with each attribute as a column; all that match, or the first ``limit`` by id."""
     of_type = vertices.where(F.col("type") == vtype)
     # The attribute names of one type form a small vocabulary.
     keys = sorted(r.k for r in of_type.select(F.explode(F.map_keys("attrs")).alias("k")).distinct().collect())
@@ -248,7 +250,9 @@ def entities_of_type(vertices: DataFrame, vtype: str, query: str | None = None,
     if query:
         q = query.lower()
         df = df.where(F.lower(F.col("id")).contains(q) | F.coalesce(F.lower(F.col("name")).contains(q), F.lit(False)))
-    return df.orderBy("id").limit(limit).select("id", "name", *[F.col("attrs")[k].alias(k) for k in keys])
+    if limit is not None:
+        df = df.orderBy("id").limit(limit)
+    return df.select("id", "name", *[F.col("attrs")[k].alias(k) for k in keys])
 
 
 def ego_subgraph(

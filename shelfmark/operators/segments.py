@@ -115,8 +115,10 @@ def centers_table(model: KMeansModel, scaler: DataFrame, assigned: DataFrame, co
     return original.join(means, "cluster", "left")
 
 
-def silhouette(assigned: DataFrame, cols: tuple[str, ...] = FEATURES, sample_size: int = 10000, seed: int = 42) -> DataFrame:
-    """One row: mean Euclidean silhouette (4 dp) and the number of clusters."""
+def silhouette(
+    assigned: DataFrame, n_clusters: int, cols: tuple[str, ...] = FEATURES, sample_size: int = 10000, seed: int = 42
+) -> DataFrame:
+    """One row: mean Euclidean silhouette (4 dp) of up to ``sample_size`` customers, and the model's number of clusters."""
     spark = assigned.sparkSession
     zc = [f"z_{c}" for c in cols]
     order = F.xxhash64(F.col("customer_id"), F.lit(seed))
@@ -155,7 +157,7 @@ def silhouette(assigned: DataFrame, cols: tuple[str, ...] = FEATURES, sample_siz
     parts = max(1, min(len(local) // 500, 64))
     scored = sample.repartition(parts).mapInPandas(score, schema)
     return scored.agg(F.round(F.avg("s"), 4).alias("silhouette_score")).select(
-        "silhouette_score", F.lit(int(len(np.unique(labels)))).alias("n_clusters")
+        "silhouette_score", F.lit(n_clusters).alias("n_clusters")
     )
 
 

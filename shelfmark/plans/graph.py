@@ -64,7 +64,7 @@ def neighbors(
 ) -> DataFrame:
     """Outgoing neighbors of ``ids``, or of every vertex matching ``query`` when no ids are given."""
     vertices, edges = stored_graph(spark, data_dir)
-    chosen = ids if ids is not None else G.search_entities(vertices, query, limit=None).select(F.col("id").alias("src"))
+    chosen = ids if ids is not None else G.search_entities(vertices, query).select(F.col("id").alias("src"))
     return G.neighbors(vertices, edges, chosen)
 
 

@@ -93,10 +93,11 @@ def affinity_metrics(
 
 
 def build_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog as a lazy DataFrame (no files written)."""
-    raw = read_order_lines(spark, data_dir)
-    mined = A.run_all_miners(_lines(spark, data_dir, True), _lines(spark, data_dir, False), raw)
-    return A.rule_catalog(mined)
+    """All miners' rules as one catalog. The clean lines are stored once, and every miner scans the few columns it needs of them."""
+    stored = os.path.join(job_folder(spark, "mining"), "clean_lines")
+    write_parquet(_lines(spark, data_dir, True).drop("product_name", "customer_name", "order_date_text", "ship_date_text"), stored)
+    clean = spark.read.parquet(stored)
+    return A.rule_catalog(A.run_all_miners(clean, clean, read_order_lines(spark, data_dir)))
 
 
 def mine_rule_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

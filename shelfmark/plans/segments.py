@@ -68,7 +68,7 @@ def save_segmentation(seg: Segmentation, out: str) -> None:
     seg.model.write().save(os.path.join(out, "kmeans_model"))
     centers = SG.centers_table(seg.model, seg.scaler, seg.assigned).join(seg.names, "cluster")
     write_parquet(centers, os.path.join(out, "centers"))
-    write_json_record(SG.silhouette(seg.assigned), os.path.join(out, "metrics"))
+    write_json_record(SG.silhouette(seg.assigned, seg.model.getK()), os.path.join(out, "metrics"))
 
 
 def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,7 +93,8 @@ def segment_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SG.silhouette(_fit(spark, data_dir).assigned)
+    seg = _fit(spark, data_dir)
+    return SG.silhouette(seg.assigned, seg.model.getK())
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

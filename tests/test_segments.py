@@ -58,7 +58,7 @@ def test_silhouette_matches_numpy(spark):
     lab = np.repeat([0, 1, 2], 40)
     rows = [(f"C{i:03d}", int(lab[i]), float(p[0]), float(p[1])) for i, p in enumerate(blobs)]
     df = spark.createDataFrame(rows, "customer_id string, cluster int, z_a double, z_b double")
-    got = SG.silhouette(df, ("a", "b")).first()
+    got = SG.silhouette(df, 3, ("a", "b")).first()
     d = np.sqrt(((blobs[:, None] - blobs[None]) ** 2).sum(2))
     s = []
     for i in range(len(blobs)):
