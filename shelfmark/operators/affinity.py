@@ -655,6 +655,25 @@ def rule_catalog(mined: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def readable_rules(catalog: DataFrame, product_names: DataFrame) -> DataFrame:
+    """Catalog rules with ``antecedent_product``, ``consequent_product`` and ``explanation``.
+
+    ``product_names`` has product_id and name. A side that is no product has a null name; a product without a name keeps its id.
+    """
+    out = catalog
+    for side in ("antecedent", "consequent"):
+        names = product_names.select(F.col("product_id").alias("_id"), F.col("name").alias("_name"))
+        product = F.regexp_extract(side, "(?s)^(?:Product|Bought):(.*)$", 1)
+        is_product = F.col(side).rlike("^(Product|Bought):")
+        out = out.withColumn("_id", F.when(is_product, product)).join(names, "_id", "left")
+        out = out.withColumn(f"{side}_product", F.coalesce("_name", "_id")).drop("_id", "_name")
+    label = lambda side: F.coalesce(F.substring(f"{side}_product", 1, 80), F.regexp_replace(side, "^[A-Za-z]+:", ""))
+    return out.withColumn(
+        "explanation",
+        F.format_string("Buyers in '%s' choose '%s' %s times as often as buyers overall", label("antecedent"), label("consequent"), "lift"),
+    )
+
+
 def rule_type_counts(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("type").agg(F.count(F.lit(1)).alias("rules")).orderBy(F.desc("rules"), "type")
 

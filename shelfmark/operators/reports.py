@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import iso_date_text, year_month
 from shelfmark.functions.filters import SalesFilter, apply_filter
-from shelfmark.functions.rounding import decimal_div_half_up, money_half_up
+from shelfmark.functions.rounding import decimal_div_half_up, decimal_ratio_half_up, money_half_up
 from shelfmark.functions.tiers import PRICE_TIERS, Bands, assign_tier
 
 
@@ -45,6 +45,39 @@ def kpis(lines: DataFrame, flt: SalesFilter | None = None) -> DataFrame:
     )
 
 
+def sales_reports(lines: DataFrame, flt: SalesFilter | None = None) -> DataFrame:
+    """Every sales report in one pass: report, item, parent, revenue, avg_line_sales, orders, customers.
+
+    Reports are total, month, category, segment, customer, sub_category (within its category), state (within its region)
+    and city (within its state). Each line counts under its own values, nulls included; only undated lines have no month.
+    """
+    none = F.lit(None).cast("string")
+    kinds = {
+        "total": (F.lit("all"), none),
+        "month": (year_month("order_date"), none),
+        "category": (F.col("category"), none),
+        "segment": (F.col("segment"), none),
+        "customer": (F.col("customer_id"), none),
+        "sub_category": (F.col("sub_category"), F.col("category")),
+        "state": (F.col("state"), F.col("region")),
+        "city": (F.col("city"), F.col("state")),
+    }
+    places = F.array(
+        *(F.struct(F.lit(k).alias("report"), item.alias("item"), parent.alias("parent")) for k, (item, parent) in kinds.items())
+    )
+    rows = apply_filter(lines, flt).select("order_id", "order_date", F.col("customer_id").alias("buyer"), "sales", F.inline(places))
+    return (
+        rows.where((F.col("report") != "month") | F.col("order_date").isNotNull())
+        .groupBy("report", "item", "parent")
+        .agg(
+            _revenue().alias("revenue"),
+            decimal_ratio_half_up(F.sum("sales"), F.count("sales"), 2).cast("decimal(28,2)").alias("avg_line_sales"),
+            F.countDistinct("order_id").alias("orders"),
+            F.countDistinct("buyer").alias("customers"),
+        )
+    )
+
+
 def monthly_revenue(lines: DataFrame, flt: SalesFilter | None = None) -> DataFrame:
     f = apply_filter(lines, flt).where(F.col("order_date").isNotNull())
     return f.groupBy(year_month("order_date").alias("year_month")).agg(_revenue().alias("revenue"))

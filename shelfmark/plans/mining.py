@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from shelfmark.operators import affinity as A
 from shelfmark.plans.common import load_clean, with_clean
 from shelfmark.session import job_folder
 from shelfmark.sources.tables import read_order_lines
-from shelfmark.sources.writers import write_csv, write_parquet
+from shelfmark.sources.writers import read_csv, write_csv, write_parquet
 
 
 def _lines(spark: SparkSession, data_dir: str, dedupe: bool) -> DataFrame:
@@ -115,6 +117,23 @@ def mine_rule_catalog(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored
 
 
+READABLE_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ("rule_id", "type", "antecedent", "antecedent_product", "consequent", "consequent_product")]
+    + [StructField(c, DoubleType()) for c in ("support", "confidence", "lift")]
+    + [StructField(c, LongType()) for c in ("co_occurrence", "antecedent_orders")]
+    + [StructField("explanation", StringType())]
+)
+
+
+def readable_rule_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rule catalog with product names and an explanation, written as CSV with a header and read back with its types."""
+    names = _lines(spark, data_dir, True).groupBy("product_id").agg(F.min("product_name").alias("name"))
+    readable = A.readable_rules(build_rule_catalog(spark, data_dir), names).select(READABLE_SCHEMA.fieldNames())
+    path = os.path.join(output_dir or job_folder(spark, "readable_rules"), "rules_csv")
+    write_csv(readable, path)
+    return read_csv(spark, path, READABLE_SCHEMA)
+
+
 def rule_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rule_type_counts(build_rule_catalog(spark, data_dir))
 

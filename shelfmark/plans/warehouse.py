@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
+from shelfmark.functions.filters import SalesFilter
 from shelfmark.operators import warehouse as W
+from shelfmark.operators.reports import sales_reports
 from shelfmark.plans.common import load_audit, load_clean, with_audit, with_clean
 from shelfmark.session import job_folder
 from shelfmark.sources.tables import read_order_lines, read_order_lines_csv
@@ -75,8 +77,9 @@ def new_load_id() -> str:
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the eight tables as a new load and report (table_name, rows_written).
+    """Write the clean lines and the eight tables as a new load and report (table_name, rows_written) of the tables.
 
+    The lines are cleaned once and stored first; the tables are built from that copy.
     Each run writes its tables under ``load=<id>`` inside the output folder
     and, last, a one-row manifest. Readers (:func:`read_warehouse`) take the
     newest load that has a manifest, so a finished load replaces the earlier
@@ -85,7 +88,9 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     load_id = new_load_id()
     out = os.path.join(output_dir or job_folder(spark, "warehouse"), f"{LOAD_KEY}={load_id}")
-    tables = warehouse_tables(spark, data_dir)
+    write_parquet(load_clean(spark, data_dir), os.path.join(out, CLEAN_LINES))
+    lines = spark.read.parquet(os.path.join(out, CLEAN_LINES))
+    tables = W.build_warehouse(lines, lines)
 
     def write(name: str) -> None:
         path = os.path.join(out, name)
@@ -118,6 +123,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 LOAD_KEY = "load"
 MANIFEST = "manifest"
+CLEAN_LINES = "clean_lines"
 
 
 def latest_load(spark: SparkSession, folder: str) -> str:
@@ -137,6 +143,33 @@ def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return tables
 
 
+def warehouse_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None, flt: SalesFilter | None = None
+) -> DataFrame:
+    """All sales reports from the newest finished load of ``folder``; without a folder, a load is written first."""
+    if folder is None:
+        folder = job_folder(spark, "warehouse")
+        load_warehouse(spark, data_dir, folder)
+    return sales_reports(spark.read.parquet(os.path.join(latest_load(spark, folder), CLEAN_LINES)), flt)
+
+
+WAREHOUSE_REPORTS_SQL = with_clean(
+    """, r AS (
+  SELECT 'total' AS report, 'all' AS item, NULL AS parent, * FROM clean
+  UNION ALL SELECT 'month', strftime(order_date, '%Y-%m'), NULL, * FROM clean WHERE order_date IS NOT NULL
+  UNION ALL SELECT 'category', category, NULL, * FROM clean
+  UNION ALL SELECT 'segment', segment, NULL, * FROM clean
+  UNION ALL SELECT 'customer', customer_id, NULL, * FROM clean
+  UNION ALL SELECT 'sub_category', sub_category, category, * FROM clean
+  UNION ALL SELECT 'state', state, region, * FROM clean
+  UNION ALL SELECT 'city', city, state, * FROM clean)
+SELECT report, item, parent, CAST(round(sum(sales), 0) AS DECIMAL(28,0)) AS revenue,
+  CAST(floor((sum(sales) * 200 + count(sales)) / (2 * count(sales))) / 100 AS DECIMAL(28,2)) AS avg_line_sales,
+  count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+FROM r GROUP BY ALL"""
+)
+
+
 def check_constraints(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
     """Constraint report of the warehouse built from the lines; optionally fail the load."""
     report = W.check_constraints(warehouse_tables(spark, data_dir))
