@@ -369,12 +369,15 @@ def _basket_pairs(basket_items: DataFrame, block_items: int = PAIR_BLOCK) -> Dat
     A large basket is cut into blocks of about ``block_items`` items, and each pair of blocks is a join key
     of its own, so the pairs of one huge basket spread over many tasks.
     """
-    sizes = basket_items.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("blocks"))
-    placed = basket_items.join(sizes, "basket").select(
-        "basket", "item", F.pmod(F.xxhash64("item"), "blocks").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    items = F.count(F.lit(1)).over(Window.partitionBy("basket"))
+    placed = basket_items.withColumn("blocks", F.ceil(items / block_items).cast("int")).select(
+        "basket",
+        "item",
+        F.pmod(F.xxhash64("item"), "blocks").cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     )
-    left = placed.select("basket", F.col("item").alias("a"), F.col("own").alias("row"), F.col("other").cast("long").alias("column"))
-    right = placed.select("basket", F.col("item").alias("b"), F.col("other").cast("long").alias("row"), F.col("own").alias("column"))
+    left = placed.select("basket", F.col("item").alias("a"), F.col("own").alias("row"), F.col("other").alias("column"))
+    right = placed.select("basket", F.col("item").alias("b"), F.col("other").alias("row"), F.col("own").alias("column"))
     return left.join(right, ["basket", "row", "column"]).where("a < b").select("basket", "a", "b")
 
 
