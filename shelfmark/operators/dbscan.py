@@ -23,8 +23,7 @@ DataFrame steps that never compare all pairs of a dense region:
    lineage stays short. A component is labeled by its smallest core id.
    The number of rounds is the diameter of the cell graph, which depends on
    how many cells the data spans, not on how many points they hold; on
-   z-scored features that span stays about the same as data grows (about ten
-   rounds for 14,000 customers).
+   z-scored features that span stays about the same as data grows.
 4. **Border points.** A non-core point within ``eps`` of a core joins the
    adjacent component with the smallest label; the rest are noise.
 
