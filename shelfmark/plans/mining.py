@@ -131,7 +131,7 @@ def readable_rule_catalog(spark: SparkSession, data_dir: str, output_dir: str |
     readable = A.readable_rules(build_rule_catalog(spark, data_dir), names).select(READABLE_SCHEMA.fieldNames())
     path = os.path.join(output_dir or job_folder(spark, "readable_rules"), "rules_csv")
     write_csv(readable, path)
-    return read_csv(spark, path, READABLE_SCHEMA)
+    return read_csv(spark, path, READABLE_SCHEMA, multi_line=True)  # product names may hold line breaks
 
 
 def rule_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,31 @@ lines remove them first.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.filters import SalesFilter
+from shelfmark.functions.filters import SalesFilter, apply_filter
 from shelfmark.operators import features as FE
 from shelfmark.operators import reports as R
 from shelfmark.operators import supply as S
+from shelfmark.operators.changes import DIMENSIONS, change_stories, revenue_changes
+from shelfmark.operators.delays import delay_causes as find_delay_causes
+from shelfmark.operators.routing import route_orders as assign_warehouses
+from shelfmark.operators.signups import winning_signups
 from shelfmark.plans.common import load_clean, sql_div_half_up, with_clean
+from shelfmark.session import job_folder
 from shelfmark.sources.tables import (
+    read_signups,
     read_carriers,
     read_inventory,
     read_order_lines,
     read_state_codes,
     read_warehouses,
 )
+from shelfmark.sources.writers import write_parquet
 
 
 def _clean(spark, data_dir, dedupe=True):
@@ -163,12 +173,50 @@ def inventory_levels(spark: SparkSession, data_dir: str, regions: list[str] | No
     )
 
 
-def delay_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.delay_diagnosis(_clean(spark, data_dir, False), read_warehouses(spark, data_dir))
+def delay_diagnosis(spark: SparkSession, data_dir: str, flt: SalesFilter | None = None) -> DataFrame:
+    """Delays beside each warehouse; a filter's dates bound the orders, its regions orders and warehouses."""
+    warehouses = _in_regions(read_warehouses(spark, data_dir), flt.regions if flt else ())
+    return S.delay_diagnosis(apply_filter(_clean(spark, data_dir, False), flt), warehouses)
+
+
+def warehouse_routing(spark: SparkSession, data_dir: str, regions: tuple[str, ...] = ()) -> DataFrame:
+    return S.warehouse_routing(_clean(spark, data_dir, False), _in_regions(read_warehouses(spark, data_dir), regions))
+
+
+def _in_regions(df: DataFrame, regions: tuple[str, ...]) -> DataFrame:
+    return df.where(F.col("region").isin(list(regions))) if regions else df
+
+
+def delay_causes(
+    spark: SparkSession, data_dir: str, period: tuple[dt.date, dt.date] | None = None, regions: list[str] | None = None
+) -> DataFrame:
+    """States and ship modes with their delay now and before, and why it may have grown."""
+    return find_delay_causes(
+        _clean(spark, data_dir), read_warehouses(spark, data_dir), read_inventory(spark, data_dir), period, regions
+    )
 
 
-def warehouse_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.warehouse_routing(_clean(spark, data_dir, False), read_warehouses(spark, data_dir))
+def route_orders(
+    spark: SparkSession, data_dir: str, regions: tuple[str, ...] = (), output_dir: str | None = None
+) -> DataFrame:
+    """Give the first orders of new sign-ups a warehouse; those that none can serve are also written to a table of their own."""
+    out = output_dir or job_folder(spark, "order_routes")
+    modes = read_order_lines(spark, data_dir).select("ship_mode").distinct()
+    orders = winning_signups(read_signups(spark, data_dir)).where(F.col("product_id").isNotNull()).join(modes, "ship_mode", "left_semi")
+    routed = assign_warehouses(_in_regions(orders, regions), read_inventory(spark, data_dir), read_warehouses(spark, data_dir))
+    write_parquet(routed, os.path.join(out, "routes"))
+    stored = spark.read.parquet(os.path.join(out, "routes"))
+    write_parquet(stored.where(F.col("nearness") == "none"), os.path.join(out, "unserved"))
+    return stored
+
+
+def explain_revenue_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every month's revenue change by item, and one readable story per month; return the changes."""
+    out = output_dir or job_folder(spark, "revenue_changes")
+    write_parquet(revenue_changes(_clean(spark, data_dir)), os.path.join(out, "changes"))
+    changes = spark.read.parquet(os.path.join(out, "changes"))
+    write_parquet(change_stories(changes), os.path.join(out, "stories"))
+    return changes
 
 
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,3 +469,43 @@ SELECT coalesce(st.product_id, so.product_id) AS product_id, CAST(coalesce(stock
   CAST(coalesce(orders, 0) AS BIGINT) AS orders, CAST(coalesce(warehouses, 0) AS BIGINT) AS warehouses
 FROM st FULL JOIN so ON st.product_id = so.product_id"""
 )
+
+_ITEMS = "\nUNION ALL ".join(
+    f"SELECT date_trunc('month', order_date) AS m, '{d}' AS dimension, {d} AS item, sales FROM clean WHERE order_date IS NOT NULL" for d in DIMENSIONS
+)
+
+EXPLAIN_REVENUE_CHANGES_SQL = with_clean(
+    f""", i AS ({_ITEMS})
+, s AS (SELECT m, dimension, item, coalesce(sum(sales), 0) AS rev FROM i GROUP BY ALL)
+, b AS (SELECT m, dimension, item, 0 AS prev, rev FROM s UNION ALL SELECT m + INTERVAL 1 MONTH, dimension, item, rev, 0 FROM s)
+, c AS (SELECT m, dimension, item, sum(prev) AS prev, sum(rev) AS rev FROM b
+        WHERE m > (SELECT min(m) FROM i) AND m <= (SELECT max(m) FROM i) GROUP BY ALL)
+, t AS (SELECT *, sum(rev - prev) OVER (PARTITION BY m, dimension) < 0 AS fell FROM c)
+SELECT strftime(m, '%Y-%m') AS month, dimension, item, CAST(prev AS DECIMAL(28,4)) AS previous_revenue,
+  CAST(rev AS DECIMAL(28,4)) AS revenue, CAST(rev - prev AS DECIMAL(28,4)) AS change,
+  CAST(row_number() OVER (PARTITION BY m, dimension
+    ORDER BY CASE WHEN fell THEN rev - prev ELSE prev - rev END, item NULLS LAST) AS INT) AS driver_rank
+FROM t"""
+)
+
+DELAY_CAUSES_SQL = with_clean(
+    """, l AS (SELECT * FROM clean WHERE order_date IS NOT NULL AND ship_date IS NOT NULL AND state IS NOT NULL
+       AND region IS NOT NULL AND ship_mode IS NOT NULL)
+, e AS (SELECT max(order_date) AS last FROM l)
+, stocked AS (SELECT DISTINCT region, product_id FROM (
+    SELECT warehouse_id, product_id FROM inventory GROUP BY ALL HAVING sum(stock - reserved) > 0) JOIN warehouses USING (warehouse_id))
+, o AS (SELECT state, region, ship_mode, order_id, min(order_date) AS d, date_diff('day', min(order_date), min(ship_date)) AS delay,
+          count(*) AS n, count(*) FILTER ((region, product_id) NOT IN (SELECT (region, product_id) FROM stocked)) AS missing
+        FROM l GROUP BY ALL)
+, g AS (SELECT state, region, ship_mode, count(*) FILTER (d > last - 90) AS orders, avg(delay) FILTER (d > last - 90) AS now,
+          avg(delay) FILTER (d <= last - 90) AS earlier,
+          100.0::DOUBLE * sum(missing) FILTER (d > last - 90) / sum(n) FILTER (d > last - 90) AS missing
+        FROM o, e GROUP BY ALL HAVING count(*) FILTER (d > last - 90) > 0)
+, w AS (SELECT region, 100.0::DOUBLE * sum(current_load) / nullif(sum(capacity), 0) AS load,
+          sum(loading_queue)::DOUBLE / nullif(sum(staff_on_shift), 0) AS queue FROM warehouses GROUP BY region)
+SELECT state, g.region, ship_mode, orders, now AS avg_delay_days, earlier AS earlier_avg_delay_days, load AS load_pct,
+  queue AS queue_per_staff, missing AS missing_stock_pct,
+  CASE WHEN now IS NULL OR earlier IS NULL OR now <= earlier THEN NULL WHEN w.region IS NULL THEN 'no_warehouse'
+    WHEN load >= 80 THEN 'warehouse_load' WHEN queue >= 3 THEN 'staff' WHEN missing >= 50 THEN 'stock' ELSE 'unknown' END AS cause
+FROM g LEFT JOIN w ON w.region = g.region"""
+)

@@ -14,13 +14,16 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from shelfmark.functions.scalars import with_row
 from shelfmark.operators import reports as R
 from shelfmark.operators import segments as SG
 from shelfmark.operators.dbscan import dbscan
+from shelfmark.operators.signups import customers_from_lines
 from shelfmark.plans.common import load_clean
-from shelfmark.session import job_folder
-from shelfmark.sources.writers import write_json_record, write_parquet
+from shelfmark.session import ensure_checkpoint_dir, job_folder
+from shelfmark.sources.writers import read_csv, read_json_record, write_csv, write_json_record, write_parquet
 
 
 @dataclass
@@ -34,11 +37,12 @@ class Segmentation:
 
 
 def fit_segments(lines: DataFrame, k: int = 4, seed: int = 42, customers: DataFrame | None = None) -> Segmentation:
+    ensure_checkpoint_dir(lines.sparkSession)
     features = SG.feature_table(lines, customers)
     scaler = SG.fit_scaler(features)
     # The scaler is one row; materialize it once so every use sees the same numbers.
     scaler = features.sparkSession.createDataFrame(scaler.collect(), scaler.schema)
-    scaled = SG.apply_scaler(features, scaler).persist()
+    scaled = SG.apply_scaler(features, scaler).checkpoint()
     model = SG.fit_kmeans(scaled, k, seed)
     assigned = SG.assign(model, scaled)
     return Segmentation(features, scaler, scaled, model, assigned, SG.cluster_names(assigned))
@@ -163,3 +167,45 @@ def score_saved_segments(spark: SparkSession, data_dir: str, model_dir: str | No
         model_dir = job_folder(spark, "segments")
         save_segmentation(fit_segments(lines), model_dir)
     return score_with_saved(spark, lines, model_dir)
+
+
+METRICS_SCHEMA = StructType([StructField("silhouette_score", DoubleType()), StructField("n_clusters", IntegerType())])
+SEGMENT_EXPORT_SCHEMA = StructType(
+    [
+        StructField("customer_id", StringType()),
+        StructField("customer_name", StringType()),
+        StructField("segment", StringType()),
+        StructField("cluster", IntegerType()),
+        StructField("cluster_name", StringType()),
+        StructField("total_spent", DecimalType(28, 4)),
+        StructField("order_count", LongType()),
+        StructField("avg_order_value", DoubleType()),
+        StructField("purchase_frequency", DoubleType()),
+        StructField("pca1", DoubleType()),
+        StructField("pca2", DoubleType()),
+    ]
+)
+
+
+def export_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, metrics_path: str | None = None
+) -> DataFrame:
+    """Write every customer's segment as CSV and read it back, with the score of the saved metrics record.
+
+    The record is that of this run, or the one at ``metrics_path``. Without a readable record the score is null. Values
+    may hold line breaks.
+    """
+    out = output_dir or job_folder(spark, "segment_export")
+    lines = load_clean(spark, data_dir)
+    seg = fit_segments(lines)
+    save_segmentation(seg, os.path.join(out, "segments"))
+    rows = (
+        seg.assigned.join(seg.names, "cluster")
+        .join(SG.pca_projection(seg.scaled), "customer_id")
+        .join(customers_from_lines(lines), "customer_id")
+        .select(*SEGMENT_EXPORT_SCHEMA.fieldNames())
+    )
+    write_csv(rows, os.path.join(out, "assignments_csv"))
+    metrics = read_json_record(spark, metrics_path or os.path.join(out, "segments", "metrics"), METRICS_SCHEMA)
+    stored = read_csv(spark, os.path.join(out, "assignments_csv"), SEGMENT_EXPORT_SCHEMA, multi_line=True)
+    return stored.transform(with_row(metrics.select("silhouette_score")))

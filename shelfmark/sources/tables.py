@@ -100,15 +100,16 @@ def _header_key(name: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
-def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_order_lines_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The flat export from CSV files with a header line, typed by header name.
 
-    Fields holding commas or line breaks are quoted, with quotes inside doubled;
+    Fields holding commas or line breaks are quoted, with quotes inside doubled. Without ``multi_line`` large files
+    are split over many tasks; that needs values without line breaks. An empty field is read in two ways:
     an unquoted empty field is null and a quoted one the empty string.
     Headers may be written as words ('Order ID', 'Sub-Category') or in snake
     case. Values that do not parse as their type become null.
     """
-    text = csv_reader(spark).option("mode", "PERMISSIVE").csv(path)
+    text = csv_reader(spark, multi_line).option("mode", "PERMISSIVE").csv(path)
     by_key = {_header_key(c): c for c in text.columns}
     missing = [f.name for f in ORDER_LINES_SCHEMA.fields if f.name not in by_key]
     if missing:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,14 +51,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
-def csv_reader(spark: SparkSession):
-    """A CSV reader for files written by :func:`write_csv` (headers, doubled quotes, values spanning lines).
+def csv_reader(spark: SparkSession, multi_line: bool = False):
+    """A CSV reader for files written by :func:`write_csv` (headers, doubled quotes).
+
+    Large files are split over many tasks. ``multi_line`` allows values that hold line breaks; each file is
+    then read by one task.
 
     A quoted empty field (the empty string) is read as :data:`EMPTY_MARK` so it
     stays apart from an unquoted empty field (null); :func:`text_value` turns
     the mark back into the empty string.
     """
-    options = dict(_CSV_OPTIONS, emptyValue=EMPTY_MARK, multiLine="true")
+    options = dict(_CSV_OPTIONS, emptyValue=EMPTY_MARK, multiLine=str(multi_line).lower())
     return spark.read.options(**options)
 
 
@@ -65,14 +69,14 @@ def text_value(col: Column) -> Column:
     return F.when(col == F.lit(EMPTY_MARK), F.lit("")).otherwise(col)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV folder with a header, typing columns by header name.
 
     A schema given to the CSV reader binds by position; reading every column
     as text under its header name and casting by name keeps the result right
     if columns move.
     """
-    text = csv_reader(spark).csv(path)
+    text = csv_reader(spark, multi_line).csv(path)
     return text.select(*[text_value(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -82,7 +86,14 @@ def write_json_record(df: DataFrame, path: str) -> None:
 
 
 def read_json_record(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    """The one row of a record written by :func:`write_json_record`; nulls where it is missing, unreadable or lacks a field."""
+    try:
+        stored = spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    return stored.agg(*[F.max(c).alias(c) for c in schema.fieldNames()])
 
 
 def write_tables(tables: dict[str, DataFrame], root: str) -> None:
