@@ -71,7 +71,7 @@ def purchase_frequency(lines: DataFrame) -> DataFrame:
 def customer_quartile_tier(lines: DataFrame) -> DataFrame:
     """Bronze/Silver/Gold/Platinum by the quartile edges of customer totals (closed on the right)."""
     totals = customer_value(lines).where(F.col("total_spent").isNotNull()).select("customer_id", "total_spent")
-    edges = exact_percentiles(totals, "total_spent", [0.25, 0.5, 0.75], "customer_id")
+    edges = exact_percentiles(totals, "total_spent", [0.25, 0.5, 0.75])
     t = F.col("total_spent").cast("double")
     tier = (
         F.when(t <= F.col("p25"), "Bronze")

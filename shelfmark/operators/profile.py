@@ -1,6 +1,6 @@
 """Profiling of the order lines: summaries, histograms, frequencies, nulls, outliers.
 
-Quantiles are exact (rank-based, see :mod:`shelfmark.operators.stats`);
+Quantiles are exact (from counts of equal values, see :mod:`shelfmark.operators.stats`);
 approximate variants use Spark's mergeable sketches, which aggregate
 partially in every task.
 """
@@ -15,7 +15,7 @@ from shelfmark.operators.stats import exact_percentiles
 from shelfmark.functions.scalars import with_row
 
 
-def numeric_summary(lines: DataFrame, col: str = "sales", tie_breaker: str = "row_id") -> DataFrame:
+def numeric_summary(lines: DataFrame, col: str = "sales") -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75, max of a column's non-null values."""
     values = lines.where(F.col(col).isNotNull())
     basic = values.agg(
@@ -25,7 +25,7 @@ def numeric_summary(lines: DataFrame, col: str = "sales", tie_breaker: str = "ro
         F.min(F.col(col)).cast("double").alias("min"),
         F.max(F.col(col)).cast("double").alias("max"),
     )
-    q = exact_percentiles(values, col, [0.25, 0.5, 0.75], tie_breaker)
+    q = exact_percentiles(values, col, [0.25, 0.5, 0.75])
     return basic.transform(with_row(q)).select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
@@ -118,7 +118,7 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 def iqr_outliers(lines: DataFrame, col: str = "sales", k: float = 1.5) -> DataFrame:
     """Lines strictly outside [max(0, q25 - k*IQR), q75 + k*IQR]; reported, not removed."""
-    q = exact_percentiles(lines, col, [0.25, 0.75], "row_id")
+    q = exact_percentiles(lines, col, [0.25, 0.75])
     iqr = F.col("p75") - F.col("p25")
     fences = q.select(
         F.greatest(F.lit(0.0), F.col("p25") - F.lit(k) * iqr).alias("lower_bound"),

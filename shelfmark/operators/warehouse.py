@@ -15,7 +15,9 @@ to adaptive execution, which broadcasts a side only after measuring it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.numbering import number_rows, number_small
@@ -157,59 +159,58 @@ def sales_lines(tables: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _count(df: DataFrame, table: str, constraint: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"), "violations"
-    )
-
-
-def _unique(df: DataFrame, table: str, col: str) -> DataFrame:
-    dup_keys = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return dup_keys.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(f"unique({col})").alias("constraint_name"), "violations"
-    )
+# Columns that must be unique, and whether nulls are forbidden too.
+UNIQUE = (
+    ("ship_modes", "ship_mode_id", True),
+    ("categories", "category_id", True),
+    ("sub_categories", "sub_category_id", True),
+    ("customers", "customer_id", True),
+    ("orders", "order_id", True),
+    ("order_details", "order_detail_id", True),
+    ("ship_modes", "ship_mode_name", False),
+    ("categories", "category_name", False),
+)
+REFERENCES = (
+    ("orders", "customer_id", "customers"),
+    ("orders", "ship_mode_id", "ship_modes"),
+    ("order_details", "order_id", "orders"),
+    ("order_details", "product_id", "products"),
+    ("products", "sub_category_id", "sub_categories"),
+)
 
 
-def _not_null(df: DataFrame, table: str, col: str) -> DataFrame:
-    return _count(df.where(F.col(col).isNull()), table, f"not_null({col})")
+def _rows_by_value(df: DataFrame, col: str) -> DataFrame:
+    return df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _foreign_key(child: DataFrame, table: str, col: str, parent: DataFrame, parent_table: str, parent_col: str) -> DataFrame:
-    keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    orphans = child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return _count(orphans, table, f"foreign_key({col} -> {parent_table}.{parent_col})")
+def _report(counts: DataFrame, table: str, violations: dict[str, Column]) -> DataFrame:
+    """One row per constraint: the rows whose value meets the condition."""
+    sums = F.array(
+        *[
+            F.struct(F.lit(name).alias("constraint_name"), F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).alias("violations"))
+            for name, bad in violations.items()
+        ]
+    )
+    return counts.agg(sums.alias("_c")).select(F.lit(table).alias("table_name"), F.explode("_c").alias("_c")).select("table_name", "_c.*")
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, constraint) with the number of violating rows (zero rows listed too).
 
-    Duplicate keys count every row that shares the key.
+    Duplicate keys count every row that shares the key. Each column is read once and reduced to rows per value, which is all
+    that its constraints need. Meant for stored tables: computed ones would be computed again for each column.
     """
-    t = tables
-    checks = []
-    for table, key in (
-        ("ship_modes", "ship_mode_id"),
-        ("categories", "category_id"),
-        ("sub_categories", "sub_category_id"),
-        ("customers", "customer_id"),
-        ("orders", "order_id"),
-        ("order_details", "order_detail_id"),
-    ):
-        checks.append(_unique(t[table], table, key))
-        checks.append(_not_null(t[table], table, key))
-    checks.append(_unique(t["ship_modes"], "ship_modes", "ship_mode_name"))
-    checks.append(_unique(t["categories"], "categories", "category_name"))
-    checks.append(_foreign_key(t["orders"], "orders", "customer_id", t["customers"], "customers", "customer_id"))
-    checks.append(_foreign_key(t["orders"], "orders", "ship_mode_id", t["ship_modes"], "ship_modes", "ship_mode_id"))
-    checks.append(_foreign_key(t["order_details"], "order_details", "order_id", t["orders"], "orders", "order_id"))
-    checks.append(_foreign_key(t["order_details"], "order_details", "product_id", t["products"], "products", "product_id"))
-    checks.append(
-        _foreign_key(t["products"], "products", "sub_category_id", t["sub_categories"], "sub_categories", "sub_category_id")
-    )
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    value, checks = F.col("value"), []
+    for table, col, required in UNIQUE:
+        tests = {f"unique({col})": value.isNotNull() & (F.col("n") > 1)}
+        if required:
+            tests[f"not_null({col})"] = value.isNull()
+        checks.append(_report(_rows_by_value(tables[table], col), table, tests))
+    for table, col, parent in REFERENCES:
+        known = tables[parent].select(F.col(col).alias("value")).distinct()
+        orphans = _rows_by_value(tables[table], col).join(known, "value", "left_anti")
+        checks.append(_report(orphans, table, {f"foreign_key({col} -> {parent}.{col})": value.isNotNull()}))
+    return reduce(DataFrame.unionByName, checks)
 
 
 class ConstraintViolation(Exception):

@@ -54,18 +54,23 @@ def dq_order_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.dq_order_prefix(load_audit(spark, data_dir))
 
 
+def _stored_findings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Findings of all checks as a stored table. Copies are removed once; every check then reads its few columns of the stored lines."""
+    write_parquet(load_audit(spark, data_dir), os.path.join(out, "lines"))
+    write_parquet(Q.all_findings(spark.read.parquet(os.path.join(out, "lines"))), os.path.join(out, "findings"))
+    return spark.read.parquet(os.path.join(out, "findings"))
+
+
 def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all ten checks, write the findings and the per-issue summary, return the findings."""
     out = output_dir or job_folder(spark, "quality_audit")
-    findings_dir = os.path.join(out, "findings")
-    write_parquet(Q.all_findings(load_audit(spark, data_dir)), findings_dir)
-    findings = spark.read.parquet(findings_dir)
+    findings = _stored_findings(spark, data_dir, out)
     write_parquet(Q.issue_summary(findings), os.path.join(out, "summary"))
     return findings
 
 
 def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.issue_summary(Q.all_findings(load_audit(spark, data_dir)))
+    return Q.issue_summary(_stored_findings(spark, data_dir, job_folder(spark, "quality_audit")))
 
 
 def short_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,9 +170,19 @@ FROM r GROUP BY ALL"""
 )
 
 
-def check_constraints(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
-    """Constraint report of the warehouse built from the lines; optionally fail the load."""
-    report = W.check_constraints(warehouse_tables(spark, data_dir))
+def _stored(spark: SparkSession, data_dir: str, folder: str | None) -> dict[str, DataFrame]:
+    """The tables of the newest finished load of ``folder``; without a folder, of a load written now."""
+    if folder is None:
+        folder = job_folder(spark, "warehouse")
+        load_warehouse(spark, data_dir, folder)
+    return read_warehouse(spark, folder)
+
+
+def check_constraints(
+    spark: SparkSession, data_dir: str, fail_on_violation: bool = False, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Constraint report of a stored warehouse load; optionally fail on any violation."""
+    report = W.check_constraints(_stored(spark, data_dir, warehouse_dir))
     if fail_on_violation:
         W.enforce(report)
     return report
@@ -188,16 +198,15 @@ ORDER_DETAILS_SCHEMA = StructType(
 )
 
 
-def export_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write order details (and the product names, which hold commas, quotes and
-    U+00A0) as CSV with headers and return the order details read back with
-    their declared schema."""
+def export_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Write all tables of a stored warehouse load as CSV folders with headers; return the order details read
+    back with their declared schema."""
     out = output_dir or job_folder(spark, "csv_export")
-    tables = warehouse_tables(spark, data_dir)
-    details_dir = os.path.join(out, "order_details")
-    write_csv(tables["order_details"], details_dir)
-    write_csv(tables["products"], os.path.join(out, "products"))
-    return read_csv(spark, details_dir, ORDER_DETAILS_SCHEMA)
+    for name, table in _stored(spark, data_dir, warehouse_dir).items():
+        write_csv(table, os.path.join(out, name))
+    return read_csv(spark, os.path.join(out, "order_details"), ORDER_DETAILS_SCHEMA)
 
 
 def csv_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

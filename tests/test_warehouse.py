@@ -2,9 +2,19 @@ import os
 
 import pytest
 
+from shelfmark.operators.warehouse import REFERENCES, UNIQUE, WAREHOUSE_TABLES, ConstraintViolation, check_constraints, enforce
 from shelfmark.plans import warehouse as WH
 from tests.oracle import assert_same, duck
 
+TABLE_KEYS = {
+    "ship_modes": ["ship_mode_id", "ship_mode_name"],
+    "categories": ["category_id", "category_name"],
+    "sub_categories": ["sub_category_id"],
+    "customers": ["customer_id"],
+    "products": ["product_id", "sub_category_id"],
+    "order_details": ["order_detail_id", "order_id", "product_id"],
+}
+
 CASES = [
     ("parse_dates", WH.parse_dates, WH.PARSE_DATES_SQL),
     ("drop_missing_postal", WH.drop_missing_postal, WH.DROP_MISSING_POSTAL_SQL),
@@ -53,20 +63,40 @@ def test_order_detail_ids_are_gap_free(spark, sf01):
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
 
 
-def test_constraints_report_and_fail(spark, sf001):
-    report = WH.check_constraints(spark, sf001)
-    rows = {(r.table_name, r.constraint_name): r.violations for r in report.collect()}
-    assert len(rows) == 19
-    # ids written with a lower-case letter are other customers; name changes repeat an id
-    assert rows[("customers", "unique(customer_id)")] >= 0
-    assert rows[("order_details", "unique(order_detail_id)")] == 0
-    if any(v > 0 for v in rows.values()):
-        with pytest.raises(Exception):
-            WH.check_constraints(spark, sf001, fail_on_violation=True)
+def test_constraints_report_and_fail(spark, sf001, tmp_folder):
+    stored = os.path.join(tmp_folder, "wh-checked")
+    WH.load_warehouse(spark, sf001, stored)
+    t = {name: df.toPandas() for name, df in WH.read_warehouse(spark, stored).items()}
+    expected = {}
+    for table, col, required in UNIQUE:
+        expected[table, f"unique({col})"] = int(t[table][col].dropna().duplicated(keep=False).sum())
+        if required:
+            expected[table, f"not_null({col})"] = int(t[table][col].isna().sum())
+    for table, col, parent in REFERENCES:
+        expected[table, f"foreign_key({col} -> {parent}.{col})"] = int((~t[table][col].dropna().isin(t[parent][col])).sum())
+    report = WH.check_constraints(spark, sf001, warehouse_dir=stored)
+    assert {(r.table_name, r.constraint_name): r.violations for r in report.collect()} == expected
+    assert len(expected) == 19
+
+
+def test_broken_references_are_counted(spark):
+    tables = {name: spark.createDataFrame([], ", ".join(f"{c} int" for c in cols)) for name, cols in TABLE_KEYS.items()}
+    tables["orders"] = spark.createDataFrame([(1, 7, 1), (1, 7, None), (None, None, 1)], "order_id int, customer_id int, ship_mode_id int")
+    report = check_constraints(tables)
+    with pytest.raises(ConstraintViolation):
+        enforce(report)
+    got = {(r.table_name, r.constraint_name): r.violations for r in report.collect()}
+    assert {k: v for k, v in got.items() if v} == {
+        ("orders", "unique(order_id)"): 2,
+        ("orders", "not_null(order_id)"): 1,
+        ("orders", "foreign_key(customer_id -> customers.customer_id)"): 2,
+        ("orders", "foreign_key(ship_mode_id -> ship_modes.ship_mode_id)"): 2,
+    }
 
 
 def test_csv_round_trip_is_lossless(spark, sf001, tmp_folder):
     back = WH.export_tables(spark, sf001, os.path.join(tmp_folder, "csv"))
+    assert set(os.listdir(os.path.join(tmp_folder, "csv"))) == set(WAREHOUSE_TABLES)
     original = WH.fact_order_details(spark, sf001)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in original.schema]
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
