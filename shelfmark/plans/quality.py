@@ -55,9 +55,8 @@ def dq_order_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_findings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Findings of all checks as a stored table. Copies are removed once; every check then reads its few columns of the stored lines."""
-    write_parquet(load_audit(spark, data_dir), os.path.join(out, "lines"))
-    write_parquet(Q.all_findings(spark.read.parquet(os.path.join(out, "lines"))), os.path.join(out, "findings"))
+    """Findings of all checks as a stored table, so that counts and examples do not run the checks again."""
+    write_parquet(Q.all_findings(load_audit(spark, data_dir)), os.path.join(out, "findings"))
     return spark.read.parquet(os.path.join(out, "findings"))
 
 
