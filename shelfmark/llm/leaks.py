@@ -1,8 +1,8 @@
 """Benchmark items that leaked into training documents, also edited or paraphrased copies.
 
 Seeds are the rarest runs of words of every stretch of an item, by their frequency over all
-documents. A widely copied item keeps its seeds, since rarity only ranks
-the runs of one stretch. Where a seed stands in a document, the passage around it is aligned with the item
+documents. Runs that no document has are left out, since an edit may have broken them in the only copy. A widely
+copied item keeps its seeds, since rarity only ranks the runs of one stretch. So any five unchanged words in a row hold a seed. Where a seed stands in a document, the passage around it is aligned with the item
 (Smith-Waterman on words), and the best local alignment decides.
 
 Benchmark items are taken in blocks of bounded size. Each block is sent to all tasks and the documents are scanned
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.words import PUNCTUATION, HashSet, blocks, grams
 
 SEED_WORDS = 3
-STRETCH = 6  # seeds within any so many consecutive runs: at least one
+STRETCH = 3  # seeds within any so many consecutive runs that documents have: at least one
 BLOCK_CHARACTERS = 20_000_000
 LEAST_SHARE = 0.4  # of the item's words, as alignment score
 ENOUGH_WORDS = 30  # an alignment of this score is a leak however long the item is
@@ -63,11 +63,13 @@ class Items:
         item, place, run = self.run_items[order], self.run_places[order], of_run[order]
         rank = np.empty(len(documents), dtype=np.int64)
         rank[np.lexsort((self.runs.hashes, documents))] = np.arange(len(documents))
+        rank[documents == 0] = len(documents)
         chosen = np.zeros(len(order), dtype=bool)
         for first in np.flatnonzero(np.diff(item, prepend=-1)):
             last = first + int(np.searchsorted(item[first:], item[first], side="right"))
             for a in range(first, max(first + 1, last - STRETCH + 1)):
                 chosen[a + int(np.argmin(rank[run[a : min(a + STRETCH, last)]]))] = True
+        chosen &= documents[run] > 0
         index = self._index(self.runs.hashes[run[chosen]], item[chosen], place[chosen])
         return Items(self.ids, self.words, *index)
 

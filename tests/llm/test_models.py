@@ -80,6 +80,17 @@ def test_exact_and_edited_benchmark_items_are_found_however_common(spark):
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == leaks.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_copies_with_an_edit_every_few_words_are_found_without_an_intact_copy(spark):
+    rng = random.Random(8)
+    items = [(i, [f"w{rng.randrange(10**6)}" for _ in range(8 if i < 3 else 48)]) for i in range(9)]
+    clean = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in items]
+    edited = lambda i, t: [f"edit{n}" if n % (6 + i % 3) == 5 else w for n, w in enumerate(t)]  # made-up corruption
+    docs = spark.createDataFrame([(i, " ".join([clean[i], *edited(i, t), clean[i]])) for i, t in items], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()} == {(i, i) for i, _ in items}
+    assert leaks.drop_leaks(docs, benchmark).count() == 0
+
+
 def test_grammar_weighs_attacks_by_their_clause():
     insult = lambda *before: clauses.clause_score([*before, clauses.INSULT], list(range(len(before) + 1)), [0.0] * len(before) + [1.0])
     assert insult(clauses.TARGET) > insult() > insult(clauses.REPORT) > insult(clauses.NEGATION)
