@@ -4,6 +4,8 @@ All runs of k words of all texts are joined by hash to the same runs of
 the license templates. A match at word p of a text and word t of a template votes for the diagonal
 p - t. An unbroken copy puts all its votes on one diagonal; a missing or
 added word moves the rest to a neighbouring one, so diagonals close to each other are merged.
+Short notices given several times in a row lie on close diagonals too. Such a span is too long for one copy and is cut
+wherever the template starts over.
 A span counts when its verified runs cover enough of the template.
 
 Only matches are shuffled, so the work after the scan depends on how much license text there is.
@@ -68,10 +70,15 @@ def license_spans(docs: DataFrame) -> DataFrame:
     )
     along = Window.partitionBy("doc_id", "text_key", "label").orderBy("diagonal")
     apart = F.col("base") | (F.col("diagonal") - F.lag("diagonal").over(along) > NEAR_DIAGONALS)
+    spans = diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("apart").over(along))
+    whole = Window.partitionBy("doc_id", "text_key", "label", "span")
+    in_text = whole.orderBy("start", "diagonal")
+    too_long = F.max("end").over(whole) - F.min("start").over(whole) > F.col("length") * 2
+    first = F.col("start") - F.col("diagonal")  # in the template
     merged = (
-        diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("apart").over(along))
-        .groupBy(*one, "span")
+        spans.withColumn("again", F.coalesce(first <= F.lag(first).over(in_text), F.lit(False)).cast("int"))
+        .withColumn("copy", F.when(too_long, F.sum("again").over(in_text)).otherwise(0))
+        .groupBy(*one, "span", "copy")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
