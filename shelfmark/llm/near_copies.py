@@ -2,8 +2,9 @@
 
 A document is its set of distinct five-word shingles. Two small collections of partial keys, each made of a few
 minhashes, are combined pairwise: every pair of a key from the first and one from the
-second is a table key. That gives ``PARTIAL_KEYS`` squared tables for twice ``PARTIAL_KEYS`` partial keys. Documents that meet
-under a table key are candidates, and links are confirmed on the full sets.
+second is a table key. That gives n squared tables for twice n partial keys. Documents that meet
+under a table key are candidates, and links are confirmed on the full sets. The lower the similarity asked for, the more
+partial keys are made, so that hardly a pair at the limit is missed.
 
 Groups of thousands of near copies are not expanded into pairs. Documents with equal sets
 are one node. The nodes under a table key are compared with one pivot, the node that shares most keys with others. What two
@@ -26,13 +27,17 @@ from shelfmark.llm.words import blocks, grams, mix
 from shelfmark.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
-PARTIAL_KEYS = 8  # in each of the two collections
 MINHASHES = 3  # in each partial key
+MISSED = 0.001  # of the pairs that are just similar enough, at most so many share no table key
 LEAST_PERCENT = 85
 
-_random = np.random.default_rng(5)
-_FACTORS = _random.integers(0, 2**63, 2 * PARTIAL_KEYS * MINHASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_MASKS = _random.integers(0, 2**63, 2 * PARTIAL_KEYS * MINHASHES, dtype=np.uint64)
+
+def partial_keys(percent: int) -> int:
+    """Partial keys that each of the two collections needs for this similarity."""
+    n, same = 1, (percent / 100) ** MINHASHES
+    while 1 - (1 - (1 - same) ** n) ** 2 > MISSED:
+        n += 1
+    return n
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -47,17 +52,20 @@ def _shingle_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield block.first, sets
 
 
-def _partial_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Partial keys of several non-empty sets laid end to end: one row per set, the first collection's keys first."""
-    keys = np.zeros((len(starts), 2 * PARTIAL_KEYS), dtype=np.uint64)
-    for i, (factor, mask) in enumerate(zip(_FACTORS, _MASKS, strict=True)):
+def _partial_keys(shingles: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Partial keys of several non-empty sets laid end to end: one row per set, the first collection's n keys first."""
+    random = np.random.default_rng(5)
+    factors = random.integers(0, 2**63, 2 * n * MINHASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    masks = random.integers(0, 2**63, 2 * n * MINHASHES, dtype=np.uint64)
+    keys = np.zeros((len(starts), 2 * n), dtype=np.uint64)
+    for i, (factor, mask) in enumerate(zip(factors, masks, strict=True)):
         least = np.minimum.reduceat((shingles ^ mask) * factor, starts)
         keys[:, i // MINHASHES] = mix(keys[:, i // MINHASHES] ^ mix(least + np.uint64(i + 1)))
     return keys
 
 
-def _sketch(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the whole set, and the partial keys (none for an empty set)."""
+def _sketch(docs: DataFrame, n: int) -> DataFrame:
+    """doc_id, n_shingles, two hashes of the whole set, and its n partial keys of each collection (none for an empty set)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,12 +74,12 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 some = np.flatnonzero(sizes)
                 hashes = np.zeros((2, len(sets)), dtype=np.uint64)
                 offsets = np.zeros(len(sets) + 1, dtype=np.int32)
-                offsets[some + 1] = 2 * PARTIAL_KEYS
+                offsets[some + 1] = 2 * n
                 keys = np.zeros(0, dtype=np.uint64)
                 if len(some):
                     flat, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[some]
                     hashes[0, some], hashes[1, some] = np.add.reduceat(flat, starts), np.bitwise_xor.reduceat(mix(flat), starts)
-                    keys = _partial_keys(flat, starts).ravel()
+                    keys = _partial_keys(flat, starts, n).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[first : first + len(sets)],
@@ -87,15 +95,15 @@ def _sketch(docs: DataFrame) -> DataFrame:
     )
 
 
-def _met(nodes: DataFrame) -> DataFrame:
+def _met(nodes: DataFrame, n: int) -> DataFrame:
     """node, pivot: each node with the pivots of the table keys that it shares with others."""
     parts = nodes.select("node", F.posexplode("keys").alias("place", "part"))
     often = parts.groupBy("part").agg(F.count(F.lit(1)).alias("nodes")).filter("nodes > 1")
     # A table key can only be shared if both its parts are, so the others are never combined.
     shared = parts.join(often, "part").groupBy("node").agg(
         F.sum("nodes").alias("company"),
-        F.collect_list(F.when(F.col("place") < PARTIAL_KEYS, F.col("part"))).alias("first"),
-        F.collect_list(F.when(F.col("place") >= PARTIAL_KEYS, F.col("part"))).alias("second"),
+        F.collect_list(F.when(F.col("place") < n, F.col("part"))).alias("first"),
+        F.collect_list(F.when(F.col("place") >= n, F.col("part"))).alias("second"),
     )
     tables = (
         shared.select("node", "company", "second", F.explode("first").alias("one"))
@@ -192,11 +200,12 @@ def near_copies(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     Rows that share a doc_id count as one document. Rows without one are not compared: they have no component and are kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sketches = _sketch(docs).checkpoint()
+    keys = partial_keys(percent)
+    sketches = _sketch(docs, keys).checkpoint()
     equal = ["n_shingles", "sum_hash", "xor_hash"]
     full = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = full.groupBy(*equal).agg(F.min("doc_id").alias("node"), F.any_value("keys").alias("keys")).checkpoint()
-    met = _met(classes).checkpoint()
+    met = _met(classes, keys).checkpoint()
     sets = _full_sets(docs, met.select("node").union(met.select("pivot")).distinct()).checkpoint()
     compared = _compare(met, sets).checkpoint()
     links = lambda df: df.filter(_alike(F.col("common"), F.col("n") + F.col("n_pivot"), percent)).select(

@@ -6,9 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfmark.llm.components import components
 from shelfmark.llm.exact_copies import drop_exact_copies, exact_groups
-from shelfmark.llm.near_copies import drop_near_copies, near_copies
+from shelfmark.llm.near_copies import drop_near_copies, near_copies, partial_keys
 from tests.llm.texts import ODD, SCHEMA, sentence, words
 
 
@@ -107,3 +108,17 @@ def test_near_copies_go_and_columns_stay(spark):
     expected = near_copies(docs).filter("kept").count()
     assert kept.count() == expected
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_training_corpus_keeps_one_of_copies_that_agree_by_80_percent(spark):
+    rows = []
+    for i in range(30):
+        text = [f"w{i}x{n}" for n in range(104)]  # 100 shingles, of which the shorter text has 78 to 84
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[: 82 + i % 7]))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {d for d, _ in rows if d % 2 == 0 or d // 2 % 7 < 2}
+
+
+def test_lower_limits_get_more_partial_keys():
+    for percent in (60, 80, 85, 100):
+        assert 1 - (1 - (1 - (percent / 100) ** 3) ** partial_keys(percent)) ** 2 <= 0.001
