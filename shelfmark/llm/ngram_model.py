@@ -1,13 +1,11 @@
 """A word bigram model of the corpus, and the probability it gives to each document.
 
-Words are counted over all training documents. The model's vocabulary are the words that make up at least one
-in ``VOCABULARY`` of all tokens; the others share one class. Bigrams over vocabulary and class go into a
-Bloom filter of log-scale counts, which every worker gets. A token's probability is its bigram's
-share of what followed the word before, plus the mass left over there, spread by single-word
-probabilities; a rare word then shares its class by its own count.
-
-What is broadcast is bounded for any corpus: no more than n words or bigrams can make up one in n of all tokens.
-Exact counts of the words below that bound reach the documents through a join.
+Words and bigrams are counted over all training documents, and every count is used, however rare. A token's probability
+is its bigram's share of what followed the word before, smoothed by single-word probabilities.
+
+Each block of texts sends its distinct bigrams, with the rows they stand in, to where they are counted, and the counts go back
+to the rows as sums. So a bigram in every text has one row for each block. What is broadcast is bounded for any
+corpus: no more than n words can make up one in n of all tokens. Rarer words are counted along with their bigrams.
 """
 
 from __future__ import annotations
@@ -17,18 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.frequency_filter import FrequencyFilter, count_of, level
 from shelfmark.llm.words import Block, HashSet, blocks, mix
 from shelfmark.session import ensure_checkpoint_dir
 
-COMMON = 1 << 22  # words and bigrams that make up one in so many tokens are broadcast
-VOCABULARY = 1 << 14
+COMMON = 1 << 22  # words that make up one in so many tokens are broadcast
 END = np.uint64(0x5D1E0F3A7C2B4961)  # the token after each text's last word
-RARE = -1
-HELD_BACK = 10.0  # pseudo-count that keeps some probability for unseen followers
+HELD_BACK = 300.0  # pseudo-count that keeps some probability for unseen followers
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -49,27 +44,16 @@ class Counts:
     counts: np.ndarray
     total: int
     distinct: int
-    vocabulary: np.ndarray  # for each common word its number in the vocabulary, or RARE
 
     @property
     def unit(self) -> float:
         """Probability of a word never seen; a word seen c times has c + 1 times as much."""
         return 1.0 / (self.total + self.distinct + 1)
 
-    def classes(self, tokens: np.ndarray) -> np.ndarray:
-        out = np.full(len(tokens), RARE, dtype=np.int64)
-        at, place = self.words.find(tokens)
-        out[at] = self.vocabulary[place]
-        return out
-
 
-def _pairs(counts: Counts, block: Block) -> np.ndarray:
-    """One number for each token: its class and that of the token before, an end for the first."""
-    tokens, offsets = _tokens(block)
-    classes = counts.classes(tokens)
-    before = np.roll(classes, 1)
-    before[offsets[:-1]] = counts.classes(np.array([END]))[0]
-    return (before + 1) * (VOCABULARY + 2) + classes + 1
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token and the one before; an end stands before each text's first, as every text closes with one."""
+    return mix(mix(np.roll(tokens, 1)) + tokens)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -87,60 +71,57 @@ def _common(words: DataFrame) -> Counts:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     rows = words.filter(F.col("n") * COMMON >= total).toPandas()
     hashes, counts = rows["token"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    counts = counts[order]
-    often = counts * VOCABULARY >= total
-    often |= hashes[order] == END
-    return Counts(HashSet(hashes), counts, total, distinct, np.where(often, np.cumsum(often) - 1, RARE))
+    return Counts(HashSet(hashes), counts[np.argsort(hashes)], total, distinct)
 
 
-@dataclass
-class Model:
-    """Class bigram probabilities from quantised counts."""
-
-    bigrams: FrequencyFilter
-    followed: np.ndarray  # by class + 1: tokens that came after it
-    left: np.ndarray  # by class + 1: probability not held by its bigrams
-    single: np.ndarray  # by class + 1: probability without context
-
-    @classmethod
-    def build(cls, counts: Counts, pairs: np.ndarray, n: np.ndarray, followed: np.ndarray) -> Model:
-        single = np.zeros(VOCABULARY + 2)
-        known = counts.vocabulary != RARE
-        single[counts.vocabulary[known] + 1] = (counts.counts[known] + 1) * counts.unit
-        single[0] = max(1.0 - single.sum(), counts.unit)
-        held = np.zeros(VOCABULARY + 2)
-        np.add.at(held, pairs // (VOCABULARY + 2), count_of(level(n)))
-        left = 1.0 - held / (followed + HELD_BACK)
-        return cls(FrequencyFilter(mix(pairs.astype(np.uint64)), n), followed, left, single)
-
-    def log_probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each pair's second class after the first."""
-        distinct, place = np.unique(pairs, return_inverse=True)
-        before, after = np.divmod(distinct, VOCABULARY + 2)
-        seen = np.minimum(self.bigrams.counts(mix(distinct.astype(np.uint64))), self.followed[before])
-        return np.log10(seen / (self.followed[before] + HELD_BACK) + self.left[before] * self.single[after])[place]
-
-
-def learn_bigrams(texts: DataFrame, counts: Counts) -> Model:
-    """The model of a table of training texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
+def _block_pairs(marked: DataFrame, counts: Counts) -> DataFrame:
+    """One row per block and distinct bigram: together, pair, seen, n, rows.
+
+    ``n`` counts it in training texts and ``rows`` has the key of its text for each place. ``seen`` is the second word's count
+    if that is common, else 0. All bigrams that end in the same rare word have the same ``together``.
+    """
+    shared = marked.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value
         for batch in batches:
+            keys, held_out = batch.column("key").to_numpy(), batch.column("held_out").to_numpy(zero_copy_only=False)
             for block in blocks(batch.column("text")):
-                yield _rows(*np.unique(_pairs(shared.value, block), return_counts=True), "pair")
+                tokens, offsets = _tokens(block)
+                pairs = _pairs(tokens)
+                order = np.argsort(pairs, kind="stable")
+                text = (np.repeat(np.arange(len(block)), np.diff(offsets)) + block.first)[order]
+                pairs, tokens = pairs[order], tokens[order]
+                first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+                pairs, tokens = pairs[first], tokens[first]
+                seen = np.zeros(len(first), dtype=np.int64)
+                at, place = counts.words.find(tokens)
+                seen[at] = counts.counts[place]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.where(seen > 0, pairs, tokens).view(np.int64)),
+                        pa.array(pairs.view(np.int64)),
+                        pa.array(seen),
+                        pa.array(np.add.reduceat((~held_out[text]).astype(np.int64), first)),
+                        pa.ListArray.from_arrays(pa.array(np.append(first, len(text)), pa.int32()), pa.array(keys[text])),
+                    ],
+                    names=["together", "pair", "seen", "n", "rows"],
+                )
 
-    pairs = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).checkpoint()
-    firsts = pairs.groupBy(F.floor(F.col("pair") / (VOCABULARY + 2)).alias("first")).agg(F.sum("n").alias("n")).toPandas()
-    followed = np.zeros(VOCABULARY + 2)
-    followed[firsts["first"].to_numpy(np.int64)] = firsts["n"].to_numpy(float)
-    often = pairs.filter((F.col("n") > 1) & (F.col("n") * COMMON >= counts.total)).toPandas()
-    return Model.build(counts, often["pair"].to_numpy(np.int64), often["n"].to_numpy(np.int64), followed)
+    return marked.select("key", "held_out", "text").mapInArrow(run, "together long, pair long, seen long, n long, rows array<long>")
 
 
-def _sum_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, offsets[:-1])  # each text has its end token at least
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """doc_id, held_out, key and n_tokens of each row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = [np.diff(b.word_offsets) + 1 for b in blocks(batch.column("text"))]
+            rest = [batch.column(c) for c in ("doc_id", "held_out", "key")]
+            yield pa.RecordBatch.from_arrays([*rest, pa.array(np.concatenate([np.zeros(0, np.int64), *n]))], names=["doc_id", "held_out", "key", "n_tokens"])
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"doc_id {id_type}, held_out boolean, key long, n_tokens long")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -153,66 +134,31 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     probability of the text. Without training rows both use zero counts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    context = docs.sparkSession.sparkContext
-    marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = marked.filter("NOT held_out")
-    words = count_words(training).checkpoint()
+    held = F.coalesce(held_out, F.lit(False))
+    marked = docs.select("doc_id", "text", held.alias("held_out"), F.xxhash64("doc_id", "text", held).alias("key"))
+    words = count_words(marked.filter("NOT held_out")).checkpoint()
     counts = _common(words)
-    model = learn_bigrams(training, counts)
-    shared = context.broadcast((counts, model))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, model = shared.value
-        logs = np.log10(counts.counts + 1.0)
-        rare = np.log10(model.single[0])
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                tokens, offsets = _tokens(block)
-                pairs = _pairs(counts, block)
-                at, place = counts.words.find(tokens)
-                seen, other = np.zeros(len(tokens)), np.ones(len(tokens), dtype=bool)
-                seen[at], other[at] = logs[place], False
-                in_class = pairs % (VOCABULARY + 2) == 0  # its share of the class adds to the class's own probability
-                score = model.log_probabilities(pairs) + np.where(in_class, seen + np.log10(counts.unit) - rare, 0.0)
-                others = np.flatnonzero(other)
-                ends = np.searchsorted(others, offsets)
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[others].view(np.int64)))
-                rows = slice(block.first, block.first + len(block))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id")[rows],
-                        batch.column("held_out")[rows],
-                        pa.array(np.diff(offsets)),
-                        pa.array(np.diff(offsets) - np.diff(ends)),
-                        pa.array(_sum_by_text(seen, offsets)),
-                        pa.array(_sum_by_text(score, offsets)),
-                        lists,
-                    ],
-                    names=["doc_id", "held_out", "n_tokens", "n_common", "log_counts", "partial", "others"],
-                )
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = (
-        marked.mapInArrow(
-            run,
-            f"doc_id {id_type}, held_out boolean, n_tokens long, n_common long, log_counts double, partial double, others array<long>",
-        )
-        .withColumn("row", F.monotonically_increasing_id())  # read back from the stored copy, so it stays the same
-        .checkpoint()
-    )
-    rest = (
-        scored.select("row", F.explode("others").alias("token"))
-        .join(words, "token")
-        .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
+    together = Window.partitionBy("together")
+    word_n = F.when(F.col("seen") > 0, F.col("seen")).otherwise(F.sum("n").over(together))
+    pair_n = F.sum("n").over(Window.partitionBy("together", "pair"))
+    alone = (F.col("word_n") + 1) * F.lit(counts.unit)
+    # Every token also is the context of one other in its text, so the context's part can be added where the token is counted.
+    score = F.log10(alone + F.col("pair_n") / HELD_BACK) - F.log10(1 + F.col("word_n") / HELD_BACK)
+    sums = (
+        _block_pairs(marked, counts)
+        .select("rows", word_n.alias("word_n"), pair_n.alias("pair_n"))
+        .select("rows", (F.col("word_n") > 0).alias("known"), F.log10(alone).alias("base"), score.alias("score"))
+        .select(F.explode("rows").alias("key"), "known", "base", "score")
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("places"), F.count_if("known").alias("known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
     )
-    more_logs = F.coalesce("more_logs", F.lit(0.0))
-    return scored.join(rest, "row", "left").select(
+    copies = (F.col("places") / F.col("n_tokens")).alias("copies")  # equal rows have one key and are summed together
+    return _count_tokens(marked).join(sums, "key").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.round(F.col("known") / copies).cast("long").alias("n_known"),
         F.lit(counts.total).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + more_logs + F.col("n_tokens") * F.lit(float(np.log10(counts.unit)))).alias("base_score"),
-        (F.col("partial") + more_logs).alias("score"),
+        (F.col("base") / copies).alias("base_score"),
+        (F.col("score") / copies).alias("score"),
     )

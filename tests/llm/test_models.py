@@ -47,6 +47,22 @@ def test_base_score_is_exact_and_the_model_does_better_on_held_out_texts(spark,
     assert ngram_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("common", [50, ngram_model.COMMON])
+def test_every_bigram_counts_however_rare(spark, monkeypatch, common):
+    monkeypatch.setattr(ngram_model, "COMMON", common)
+    rng = random.Random(9)
+    rows = [*ODD, *((i, " ".join(sentence(rng, 60)), "a", "", 0) for i in range(60))]
+    held = lambda i: i is not None and i % 7 == 2
+    texts = [(i, ["\0", *words(t), "\0"]) for i, t, *_ in rows]
+    single = Counter(w for i, t in texts if not held(i) for w in t[1:])
+    double = Counter(p for i, t in texts if not held(i) for p in zip(t, t[1:]))
+    unit, back = 1 / (sum(single.values()) + len(single) + 1), ngram_model.HELD_BACK
+    chance = lambda v, w: (double[v, w] + back * (single[w] + 1) * unit) / (single[v] + back)
+    expected = Counter((i, round(sum(math.log10(chance(*p)) for p in zip(t, t[1:])), 3)) for i, t in texts)
+    got = ngram_model.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 7 == 2)
+    assert Counter((r.doc_id, round(r.score, 3)) for r in got.collect()) == expected
+
+
 def _brute_alignment(a: list[int], b: list[int]) -> int:
     score = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
