@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from shelfmark.llm import (
     exact_copies,
     leaks,
     licenses,
+    manifest,
     mixing,
     near_copies,
     ngram_model,
@@ -80,3 +82,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix with target weights per source takes each document."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of the documents by language, and whether it tells a third of them, put in lower case, from the originals."""
+    text, received = F.col("text"), F.translate("text", ascii_uppercase, ascii_lowercase)
+    fields = lambda text: manifest.leaf(*(text if name == "text" else F.col(name) for name in manifest.FIELDS))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", fields(text).alias("leaf"), F.when(fold(3) == 0, fields(received)).alias("received")
+    )
+    rows = manifest.build_manifest(docs, group="lang", order="doc_id")
+    proven = rows.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof(F.col("path")).alias("proof_sha256"),
+        manifest.folded_root(F.coalesce("received", "leaf"), F.col("path")).alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
