@@ -17,6 +17,7 @@ from shelfmark.llm import (
     near_copies,
     ngram_model,
     personal,
+    prefix_trie,
     secrets,
     token_counts,
     toxicity,
@@ -97,3 +98,10 @@ def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         manifest.folded_root(F.coalesce("received", "leaf"), F.col("path")).alias("folded_root"),
     )
     return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared prefixes of conversations, each rebuilt on up to three first turns of the conversation that opens its group of 20."""
+    conv_id = F.col("conv_id")
+    head = F.crc32(conv_id.cast("string").cast("binary")) % 4
+    return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"), conv_id - conv_id % 20, head, longest_head=3)
