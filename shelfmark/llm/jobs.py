@@ -16,6 +16,7 @@ from shelfmark.llm import (
     mixing,
     near_copies,
     ngram_model,
+    page_text,
     personal,
     prefix_trie,
     secrets,
@@ -105,3 +106,9 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     conv_id = F.col("conv_id")
     head = F.crc32(conv_id.cast("string").cast("binary")) % 4
     return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"), conv_id - conv_id % 20, head, longest_head=3)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages, page_text.learn(pages))
