@@ -17,13 +17,9 @@ DataFrame steps that never compare all pairs of a dense region:
    a crowded cell never lands in one task), settle most neighboring pairs;
    the pairs still apart are compared exactly, using only the cores that lie
    within ``eps`` of the other cell's box.
-3. **Components.** The cell graph's connected components are found by
-   propagating the smallest label along links until nothing changes; each
-   round is checkpointed to the session's shared checkpoint folder so the
-   lineage stays short. A component is labeled by its smallest core id.
-   The number of rounds is the diameter of the cell graph, which depends on
-   how many cells the data spans, not on how many points they hold; on
-   z-scored features that span stays about the same as data grows.
+3. **Components.** The cell graph's connected components are found in a
+   number of rounds that grows with the logarithm of the longest chain of
+   cells (see ``components``). A component is labeled by its smallest core id.
 4. **Border points.** A non-core point within ``eps`` of a core joins the
    adjacent component with the smallest label; the rest are noise.
 
@@ -40,6 +36,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.components import components
 from shelfmark.operators.numbering import number_rows
 from shelfmark.session import ensure_checkpoint_dir
 
@@ -172,28 +169,17 @@ def _cell_links(cores: DataFrame, d: int, side: float, eps2: float) -> DataFrame
     return linked.unionByName(exact)
 
 
-def _components(labels: DataFrame, links: DataFrame, d: int, max_rounds: int) -> DataFrame:
-    """Cell -> smallest label reachable over links (both directions)."""
-    cells = [f"c{i}" for i in range(d)]
-    a_to_b = links.select(*[F.col(f"a{c}").alias(f"s{c}") for c in cells], *[F.col(f"b{c}").alias(f"t{c}") for c in cells])
-    b_to_a = links.select(*[F.col(f"b{c}").alias(f"s{c}") for c in cells], *[F.col(f"a{c}").alias(f"t{c}") for c in cells])
-    edges = a_to_b.unionByName(b_to_a).persist()
-    current = labels.checkpoint()
-    for _ in range(max_rounds):
-        pushed = _join_on_cells(edges, "s", _rename(current, "", d, False).withColumnRenamed("label", "_l"), "", d)
-        incoming = pushed.groupBy(*[F.col(f"t{c}").alias(c) for c in cells]).agg(F.min("_l").alias("_in"))
-        nxt = current.join(incoming, cells, "left").select(
-            *cells,
-            F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"),
-            (F.col("_in") < F.col("label")).alias("_moved"),
-        ).checkpoint()
-        moved = nxt.where(F.col("_moved")).count()
-        current = nxt.drop("_moved")
-        if moved == 0:
-            edges.unpersist()
-            return current
-    edges.unpersist()
-    raise RuntimeError(f"cluster labels still changing after {max_rounds} rounds")
+def _components(labels: DataFrame, links: DataFrame, d: int) -> DataFrame:
+    """Cell -> smallest label reachable over links (both directions).
+
+    A cell's own label is that of its smallest point, so it names the cell as well.
+    """
+    end = lambda side: _rename(labels, side, d, False).withColumnRenamed("label", side)
+    named = _join_on_cells(_join_on_cells(links, "a", end("p"), "p", d).select("p", *_cell_key("b", d)), "b", end("q"), "q", d)
+    found = components(named.select(F.col("p").alias("a"), F.col("q").alias("b")))
+    return labels.join(found.withColumnRenamed("node", "label"), "label", "left").select(
+        *[f"c{i}" for i in range(d)], F.coalesce("component", "label").alias("label")
+    )
 
 
 def dbscan(
@@ -202,7 +188,6 @@ def dbscan(
     feature_cols: list[str],
     eps: float = 1.0,
     min_samples: int = 7,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """``id_col``, cluster (0.. or -1 for noise), is_core for every point."""
     ensure_checkpoint_dir(points.sparkSession)
@@ -217,7 +202,7 @@ def dbscan(
     cores = pts.join(core_ids, "id", "left_semi").checkpoint()
     cell_cols = [f"c{i}" for i in range(d)]
     labels = cores.groupBy(*cell_cols).agg(F.min("id").alias("label"))
-    comp = _components(labels, _cell_links(cores, d, side, eps2), d, max_rounds)
+    comp = _components(labels, _cell_links(cores, d, side, eps2), d).checkpoint()
     core_rows = _join_on_cells(_rename(cores.select("id", *cell_cols), "p", d, False), "p",
                                _rename(comp, "k", d, False), "k", d).select(
         F.col("pid").alias("id"), "label", F.lit(True).alias("is_core")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
+from shelfmark.operators import components
 from shelfmark.operators.dbscan import dbscan
 
 
@@ -83,3 +86,15 @@ def test_customer_clusters_match_brute_force(spark, sf001):
     want = brute_force([r[0] for r in rows], np.array([[r[c] for c in cols] for r in rows]), 1.0, 7)
     got = {r.customer_id: (r.cluster, r.is_core) for r in P.dbscan_segments(spark, sf001).collect()}
     assert got == want
+
+
+def test_long_chain_of_cells_is_one_cluster_after_few_rounds(spark, monkeypatch):
+    rounds, tie = [], components._tie_larger
+    monkeypatch.setattr(components, "_tie_larger", lambda links: rounds.append(1) or tie(links))
+    n = 5000
+    places = list(range(n))
+    random.Random(1).shuffle(places)
+    df = spark.createDataFrame([(f"P{i:04d}", 0.9 * x + (x >= n // 2)) for i, x in enumerate(places)], "id string, x double")
+    got = dbscan(df, "id", ["x"], 1.0, 2).groupBy("cluster").count().collect()
+    assert {r.cluster: r["count"] for r in got} == {0: n // 2, 1: n // 2}
+    assert len(rounds) < 30
