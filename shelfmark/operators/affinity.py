@@ -361,6 +361,8 @@ def subcategory_product(lines: DataFrame, top_n: int = 20) -> DataFrame:
 
 
 PAIR_BLOCK = 256
+LARGE_BASKET_ITEMS = 256  # more make a basket large
+LARGEST_BASKETS = 63  # as many as a long has bits beside its sign
 
 
 def _basket_pairs(basket_items: DataFrame, block_items: int = PAIR_BLOCK) -> DataFrame:
@@ -381,23 +383,77 @@ def _basket_pairs(basket_items: DataFrame, block_items: int = PAIR_BLOCK) -> Dat
     return left.join(right, ["basket", "row", "column"]).where("a < b").select("basket", "a", "b")
 
 
-def item_pair_counts(basket_items: DataFrame, min_item_count: int, min_pair_count: int) -> tuple[DataFrame, DataFrame]:
+def _largest_baskets(basket_items: DataFrame, more_than: int) -> list:
+    """The baskets of more than ``more_than`` items, at most 63 of them, from small to large."""
+    sizes = basket_items.groupBy("basket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than)
+    return [r.basket for r in reversed(sizes.orderBy(F.desc("n"), "basket").limit(LARGEST_BASKETS).collect())]
+
+
+def _only_in_largest(masks: DataFrame, min_pair_count: int) -> DataFrame:
+    """Pairs a < b of items that at least ``min_pair_count`` of the largest baskets hold both.
+
+    Items in the same of these baskets share a mask and are compared as one. Two masks that have m bits in common also have one in
+    common beside the m - 1 highest of each, so the largest baskets are never joined on.
+    """
+    bits = F.filter(F.sequence(F.lit(0), F.lit(LARGEST_BASKETS - 1)), lambda i: F.getbit("mask", i) == 1)
+    distinct = masks.select("mask").distinct().where(F.bit_count("mask") >= min_pair_count)
+    keyed = distinct.select("mask", F.explode(F.slice(bits, F.lit(1), F.bit_count("mask") - (min_pair_count - 1))).alias("bit"))
+    alike = (
+        keyed.select("bit", F.col("mask").alias("m1"))
+        .join(keyed.select("bit", F.col("mask").alias("m2")), "bit")
+        .where((F.col("m1") <= F.col("m2")) & (F.bit_count(F.col("m1").bitwiseAND(F.col("m2"))) >= min_pair_count))
+        .select("m1", "m2")
+        .distinct()
+    )
+    one = masks.select(F.col("mask").alias("m1"), F.col("item").alias("x"))
+    two = masks.select(F.col("mask").alias("m2"), F.col("item").alias("y"))
+    return alike.join(one, "m1").join(two, "m2").where((F.col("x") < F.col("y")) | ((F.col("m1") < F.col("m2")) & (F.col("x") > F.col("y")))).select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
+    )
+
+
+def _pair_counts(basket_items: DataFrame, min_pair_count: int, large_items: int) -> DataFrame:
+    """a < b, n_ab for the pairs of items that at least ``min_pair_count`` baskets hold both.
+
+    The largest baskets form no pairs of their own, since those would grow with the square of their items. Each item keeps a mask of the
+    largest baskets that hold it, and two masks tell how many hold both. Pairs are formed from the other baskets;
+    what only the largest share is found by comparing masks.
+    """
+    largest = _largest_baskets(basket_items, large_items)
+    if not largest:
+        return _basket_pairs(basket_items).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_ab")).where(F.col("n_ab") >= min_pair_count)
+    spark = basket_items.sparkSession
+    bits = spark.createDataFrame([(b, i) for i, b in enumerate(largest)], f"basket {basket_items.schema['basket'].dataType.simpleString()}, bit int")
+    placed = basket_items.join(F.broadcast(bits), "basket", "left")
+    masks = placed.where(F.col("bit").isNotNull()).groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
+    formed = (
+        _basket_pairs(placed.where(F.col("bit").isNull()).select("basket", "item"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= min_pair_count - len(largest))
+    )
+    found = formed.unionByName(_only_in_largest(masks, min_pair_count).withColumn("n", F.lit(0).cast("long"))).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    mask_of = lambda side: masks.select(F.col("item").alias(side), F.col("mask").alias(f"mask_{side}"))
+    in_largest = F.coalesce(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))), F.lit(0))
+    counted = found.join(mask_of("a"), "a", "left").join(mask_of("b"), "b", "left").select("a", "b", (F.col("n") + in_largest).alias("n_ab"))
+    return counted.where(F.col("n_ab") >= min_pair_count)
+
+
+def item_pair_counts(
+    basket_items: DataFrame, min_item_count: int, min_pair_count: int, large_items: int = LARGE_BASKET_ITEMS
+) -> tuple[DataFrame, DataFrame]:
     """Distinct-basket counts of items and of ordered item pairs.
 
     ``basket_items`` has columns (basket, item). Items held by fewer than
     ``min_item_count`` baskets cannot reach ``min_pair_count`` and are dropped
-    before pairing. Each unordered pair is formed once (a < b) and mirrored after counting.
+    before pairing. Each unordered pair is formed once (a < b) and mirrored after counting. The largest
+    baskets, if they hold more than ``large_items`` items, are counted without forming their pairs.
     Returns (item counts: item, n; pair counts: a, b, n_ab).
     """
     bi = basket_items.where(F.col("basket").isNotNull() & F.col("item").isNotNull()).distinct()
     item_n = bi.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     keep = item_n.where(F.col("n") >= max(min_item_count, min_pair_count)).select("item")
-    pairs = (
-        _basket_pairs(bi.join(keep, "item", "left_semi"))
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("n_ab"))
-        .where(F.col("n_ab") >= min_pair_count)
-    )
+    pairs = _pair_counts(bi.join(keep, "item", "left_semi"), min_pair_count, large_items)
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "n_ab"))
     return item_n, both
 

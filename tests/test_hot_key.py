@@ -7,6 +7,9 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
+from shelfmark.operators import affinity
 from shelfmark.operators.affinity import item_pair_counts
 from shelfmark.operators.features import customer_value
 
@@ -36,10 +39,11 @@ def test_customer_value_with_a_hot_customer(spark):
     assert got["HOT"][1] == 60
 
 
-def test_pair_counts_with_a_hot_basket(spark):
+@pytest.mark.parametrize("large_items", [12, 30, 256])  # most baskets count as large, one does, none does
+def test_pair_counts_with_a_hot_basket(spark, large_items):
     rows = _skewed_lines()
     baskets = spark.createDataFrame([(c, p) for _, c, _, p, _ in rows], "basket string, item string")
-    item_n, pairs = item_pair_counts(baskets, 3, 3)
+    item_n, pairs = item_pair_counts(baskets, 3, 3, large_items)
     got = {(r.a, r.b): r.n_ab for r in pairs.collect()}
     sets = defaultdict(set)
     for _, c, _, p, _ in rows:
@@ -53,3 +57,18 @@ def test_pair_counts_with_a_hot_basket(spark):
     want = {k: v for k, v in counts.items() if v >= 3 and k[0] in frequent and k[1] in frequent}
     assert got == want
     assert {r.item: r.n for r in item_n.collect()} == dict(item_counts)
+
+
+def _pairs_formed(spark, monkeypatch, hot_items: int) -> int:
+    """Pairs that are formed when one basket holds all items, and others two each."""
+    formed, form = [], affinity._basket_pairs
+    monkeypatch.setattr(affinity, "_basket_pairs", lambda items: formed.append(form(items)) or formed[-1])
+    rows = [("HOT", i) for i in range(hot_items)] + [(f"C{i}-{n}", i - i % 2 + n % 2) for i in range(hot_items) for n in range(4)]
+    rows += [(f"C{i}-{n}", i - i % 2 + 1 - n % 2) for i in range(hot_items) for n in range(4)]
+    _, pairs = item_pair_counts(spark.createDataFrame(rows, "basket string, item int"), 3, 3)
+    assert pairs.count() == hot_items
+    return formed[-1].count()
+
+
+def test_pairs_of_a_hot_basket_do_not_grow_with_its_square(spark, monkeypatch):
+    assert _pairs_formed(spark, monkeypatch, 1200) <= 3 * _pairs_formed(spark, monkeypatch, 400)
