@@ -10,7 +10,8 @@ Every miner turns lines into rules ``antecedent -> consequent`` with
 Thresholds are inclusive and compare the unrounded values; the reported
 ratios are rounded half-up to four places on exact integers. An order's
 antecedent and consequent values are the sets of values on its lines, so
-``n_ab`` counts orders that carry both, on the same line or not.
+``n_ab`` counts orders that carry both, on the same line or not. For the catalog, ``attribute_rules`` runs the
+miners of order attributes together.
 
 Plans avoid the obvious single-machine shapes: marginals and joint counts are
 distinct-count aggregations with map-side partial aggregation, the order
@@ -50,6 +51,21 @@ class Thresholds:
     min_confidence: float = 0.0
 
 
+# Default thresholds of the miners that relate attributes of an order.
+THRESHOLDS = {
+    "segment_subcategory": Thresholds(5, 0.99),
+    "region_subcategory": Thresholds(5, 0.99),
+    "clv_subcategory": Thresholds(5, 0.99),
+    "pricetier_subcategory": Thresholds(5, 1.0),
+    "segment_region_subcategory": Thresholds(5, 0.99),
+    "category_subcategory": Thresholds(10, 1.02),
+    "seasonal": Thresholds(10, 1.05),
+    "recency_subcategory": Thresholds(5, 0.99),
+    "combo_product": Thresholds(3, 1.5),
+    "segment_pricetier": Thresholds(10, 1.05),
+}
+
+
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
@@ -217,18 +233,18 @@ def customer_recency_tier(lines: DataFrame, bands: Bands = MINER_RECENCY_TIERS)
 # ---------------------------------------------------------------------------
 
 
-def segment_subcategory(lines: DataFrame, th: Thresholds = Thresholds(5, 0.99)) -> DataFrame:
+def segment_subcategory(lines: DataFrame, th: Thresholds = THRESHOLDS["segment_subcategory"]) -> DataFrame:
     """Segment -> sub-category."""
     return _attribute_miner(lines, F.concat(F.lit("Segment:"), F.col("segment")), _subcat(), th)
 
 
-def region_subcategory(lines: DataFrame, th: Thresholds = Thresholds(5, 0.99)) -> DataFrame:
+def region_subcategory(lines: DataFrame, th: Thresholds = THRESHOLDS["region_subcategory"]) -> DataFrame:
     """The order's region -> sub-category."""
     return _attribute_miner(lines, F.concat(F.lit("Region:"), F.col("region")), _subcat(), th)
 
 
 def clv_subcategory(
-    lines: DataFrame, th: Thresholds = Thresholds(5, 0.99), bands: Bands = CLV_TIERS
+    lines: DataFrame, th: Thresholds = THRESHOLDS["clv_subcategory"], bands: Bands = CLV_TIERS
 ) -> DataFrame:
     """The order's customer value tier -> sub-category."""
     tiered = lines.join(customer_clv_tier(lines, bands), "customer_id", "left")
@@ -236,7 +252,7 @@ def clv_subcategory(
 
 
 def pricetier_subcategory(
-    lines: DataFrame, th: Thresholds = Thresholds(5, 1.0), bands: Bands = PRICE_TIERS
+    lines: DataFrame, th: Thresholds = THRESHOLDS["pricetier_subcategory"], bands: Bands = PRICE_TIERS
 ) -> DataFrame:
     """Product price tier -> sub-category.
 
@@ -271,13 +287,13 @@ def pricetier_subcategory(
     return score_rules(counts, basket_total(lines), th)
 
 
-def segment_region_subcategory(lines: DataFrame, th: Thresholds = Thresholds(5, 0.99)) -> DataFrame:
+def segment_region_subcategory(lines: DataFrame, th: Thresholds = THRESHOLDS["segment_region_subcategory"]) -> DataFrame:
     """(segment, region) of a line -> sub-category."""
     ante = F.concat(F.lit("Segment:"), F.col("segment"), F.lit("+Region:"), F.col("region"))
     return _attribute_miner(lines, ante, _subcat(), th)
 
 
-def category_subcategory(lines: DataFrame, th: Thresholds = Thresholds(10, 1.02)) -> DataFrame:
+def category_subcategory(lines: DataFrame, th: Thresholds = THRESHOLDS["category_subcategory"]) -> DataFrame:
     """Category -> its own sub-categories (pairs seen together on a line)."""
     cat = F.concat(F.lit("Category:"), F.col("category"))
     own = lines.select(cat.alias("antecedent"), _subcat().alias("consequent")).distinct()
@@ -287,14 +303,14 @@ def category_subcategory(lines: DataFrame, th: Thresholds = Thresholds(10, 1.02)
     return score_rules(counts, basket_total(lines), th)
 
 
-def seasonal(lines: DataFrame, th: Thresholds = Thresholds(10, 1.05)) -> DataFrame:
+def seasonal(lines: DataFrame, th: Thresholds = THRESHOLDS["seasonal"]) -> DataFrame:
     """Calendar month (years pooled) -> sub-category; undated lines do not count."""
     dated = lines.where(F.col("order_date").isNotNull())
     return _attribute_miner(dated, F.concat(F.lit("Month:"), F.date_format("order_date", "MMMM")), _subcat(), th)
 
 
 def recency_subcategory(
-    lines: DataFrame, th: Thresholds = Thresholds(5, 0.99), bands: Bands = MINER_RECENCY_TIERS
+    lines: DataFrame, th: Thresholds = THRESHOLDS["recency_subcategory"], bands: Bands = MINER_RECENCY_TIERS
 ) -> DataFrame:
     """The customer's recency tier -> sub-category, over all of the customer's orders."""
     tiered = lines.join(customer_recency_tier(lines, bands), "customer_id", "left")
@@ -302,7 +318,7 @@ def recency_subcategory(
 
 
 def combo_product(
-    lines: DataFrame, th: Thresholds = Thresholds(3, 1.5), bands: Bands = CLV_TIERS
+    lines: DataFrame, th: Thresholds = THRESHOLDS["combo_product"], bands: Bands = CLV_TIERS
 ) -> DataFrame:
     """(segment, region, customer value tier) -> product."""
     tiered = lines.join(customer_clv_tier(lines, bands), "customer_id", "left")
@@ -311,7 +327,7 @@ def combo_product(
 
 
 def segment_pricetier(
-    lines: DataFrame, th: Thresholds = Thresholds(10, 1.05), bands: Bands = PRICE_TIERS
+    lines: DataFrame, th: Thresholds = THRESHOLDS["segment_pricetier"], bands: Bands = PRICE_TIERS
 ) -> DataFrame:
     """Segment -> price tier of the order's customer (mean line sales)."""
     tiered = lines.join(customer_price_tier(lines, bands), "customer_id", "left")
@@ -663,32 +679,6 @@ CAMPAIGN_ACTIONS = {
 }
 
 
-def run_all_miners(clean: DataFrame, clean_all: DataFrame, raw: DataFrame) -> dict[str, DataFrame]:
-    """Every miner with its own default thresholds.
-
-    ``clean`` are clean lines without resent copies (needed where sales are
-    summed), ``clean_all`` may still hold copies (distinct counts only), and
-    ``raw`` is the export before cleaning.
-    """
-    return {
-        "product_cooccurrence": product_cooccurrence(clean_all),
-        "subcategory_product": subcategory_product(clean),
-        "segment_subcategory": segment_subcategory(clean_all),
-        "region_subcategory": region_subcategory(clean_all),
-        "clv_subcategory": clv_subcategory(clean),
-        "pricetier_subcategory": pricetier_subcategory(clean),
-        "segment_region_subcategory": segment_region_subcategory(clean_all),
-        "customer_similarity": customer_similarity(clean_all, raw),
-        "subcategory_complement": subcategory_complement(clean_all),
-        "category_subcategory": category_subcategory(clean_all),
-        "seasonal": seasonal(clean_all),
-        "recency_subcategory": recency_subcategory(clean_all),
-        "combo_product": combo_product(clean),
-        "subcat_cross_recommend": subcat_cross_recommend(clean_all),
-        "segment_pricetier": segment_pricetier(clean),
-    }
-
-
 def rule_catalog(mined: dict[str, DataFrame]) -> DataFrame:
     """Union the miners, keep the earliest strategy per rule key and number the rules.
 

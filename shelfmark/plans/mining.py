@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from shelfmark.operators import affinity as A
+from shelfmark.operators.attribute_rules import mine_attributes
 from shelfmark.plans.common import load_clean, with_clean
 from shelfmark.session import job_folder
 from shelfmark.sources.tables import read_order_lines
@@ -95,11 +96,20 @@ def affinity_metrics(
 
 
 def build_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All miners' rules as one catalog. The clean lines are stored once, and every miner scans the few columns it needs of them."""
+    """All miners' rules as one catalog, from clean lines that are stored once. Miners of order attributes share one pass."""
     stored = os.path.join(job_folder(spark, "mining"), "clean_lines")
     write_parquet(_lines(spark, data_dir, True).drop("product_name", "customer_name", "order_date_text", "ship_date_text"), stored)
     clean = spark.read.parquet(stored)
-    return A.rule_catalog(A.run_all_miners(clean, clean, read_order_lines(spark, data_dir)))
+    return A.rule_catalog(
+        {
+            **mine_attributes(clean),
+            "product_cooccurrence": A.product_cooccurrence(clean),
+            "subcategory_product": A.subcategory_product(clean),
+            "customer_similarity": A.customer_similarity(clean, read_order_lines(spark, data_dir)),
+            "subcategory_complement": A.subcategory_complement(clean),
+            "subcat_cross_recommend": A.subcat_cross_recommend(clean),
+        }
+    )
 
 
 def mine_rule_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
