@@ -242,7 +242,7 @@ def issue_summary(findings: DataFrame, examples: int = 3) -> DataFrame:
 def short_postal_codes(lines: DataFrame) -> DataFrame:
     """All-digit postal codes below 10000 with their order counts and padded form."""
     code = F.col("postal_code")
-    short = lines.where(code.rlike("^0*[0-9]{1,4}$"))  # however many zeros lead
+    short = lines.where(code.rlike(r"\A0*[0-9]{1,4}\z"))  # however many zeros lead
     return short.groupBy("postal_code").agg(F.countDistinct("order_id").alias("orders")).select(
         "postal_code", "orders", F.when(F.length("postal_code") < 5, F.lpad("postal_code", 5, "0")).otherwise(F.col("postal_code")).alias("padded")
     )

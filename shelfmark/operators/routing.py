@@ -2,7 +2,8 @@
 
 An order's choice depends on the earlier orders of the same product, so each product's orders are read in sequence.
 They stream through a sorted partition: a task holds one product's remaining units per warehouse, never its orders.
-Different products are independent and run in parallel.
+Only as many orders as there are free units take part; the others are told apart by their number and get nothing. Different products are
+independent and run in parallel.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.numbering import number_rows
+
 NEARNESS = ("state", "region", "other")
 
 
@@ -64,12 +67,15 @@ def route_orders(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame)
     Orders are served by signup_id, each with one unit from a warehouse of its state, else of its
     region, else any other; among those the least loaded, then the smallest id. ``nearness`` is 'none' where no unit is left.
     """
-    queued = (
-        orders.select("signup_id", "customer_id", "product_id", "state", "region")
-        .join(free_units(inventory, warehouses), "product_id", "left")
-        .repartition("product_id")
-        .sortWithinPartitions("product_id", "signup_id")
+    wanted = number_rows(orders.select("signup_id", "customer_id", "product_id", "state", "region"), ["product_id", "signup_id"], "row")
+    stock = free_units(inventory, warehouses).withColumn("units", F.aggregate("places", F.lit(0).cast("long"), lambda n, place: n + place["units"]))
+    first = wanted.groupBy("product_id").agg(F.min("row").alias("first")).join(stock, "product_id")
+    placed = wanted.join(first, "product_id", "left").withColumn("in_time", F.coalesce(F.col("row") - F.col("first") < F.col("units"), F.lit(False)))
+    # Every order takes a unit while there is any, so those after the last unit need no turn.
+    late = placed.where("NOT in_time").selectExpr(
+        "signup_id", "customer_id", "product_id", "'none' AS nearness", "CAST(NULL AS BIGINT) AS warehouse_id", "CAST(NULL AS BIGINT) AS units_left"
     )
+    queued = placed.where("in_time").drop("row", "first", "units", "in_time").repartition("product_id").sortWithinPartitions("product_id", "signup_id")
     return queued.mapInPandas(
         _serve, "signup_id long, customer_id string, product_id string, nearness string, warehouse_id long, units_left long"
-    )
+    ).unionByName(late)

@@ -454,7 +454,7 @@ WAREHOUSE_ROUTING_SQL = with_clean(
 , ws AS (SELECT warehouse_id, region, {_LOAD_PCT} AS load_pct, CAST(capacity - current_load AS INT) AS free_capacity,
            CASE WHEN {_LOAD_PCT} < 80 THEN 'Available' WHEN {_LOAD_PCT} < 95 THEN 'Near capacity'
                 ELSE 'At capacity' END AS status FROM warehouses)
-, best AS (SELECT * FROM ws QUALIFY row_number() OVER (PARTITION BY region ORDER BY load_pct, warehouse_id) = 1)
+, best AS (SELECT * FROM ws QUALIFY row_number() OVER (PARTITION BY region ORDER BY load_pct NULLS LAST, warehouse_id) = 1)
 SELECT s.state, s.region, warehouse_id, load_pct, free_capacity, status
 FROM (SELECT DISTINCT state, region FROM clean WHERE region IS NOT NULL) s JOIN best ON best.region = s.region"""
 )

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.operators import routing, supply
+from shelfmark.operators.quality import short_postal_codes
 from shelfmark.operators.routing import route_orders
 from shelfmark.operators.same_customer import suggest_merges
 from shelfmark.plans import recommend, reports, segments, signups
@@ -70,6 +72,39 @@ def test_orders_take_the_nearest_least_loaded_stock_in_turn(spark):
     assert {r.nearness for r in got} == {"state", "region", "other", "none"}
 
 
+def test_only_orders_that_may_get_a_unit_are_read_in_sequence(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    serve = routing._serve
+
+    def counted(batches):
+        yield from serve(seen.add(len(b)) or b for b in batches)
+
+    monkeypatch.setattr(routing, "_serve", counted)
+    orders = [(i, "c", "hot" if i % 3 == 0 else f"p{i}", "Ohio", "East") for i in range(3000)]
+    got = route_orders(
+        spark.createDataFrame(orders, "signup_id long, customer_id string, product_id string, state string, region string"),
+        spark.createDataFrame([("hot", 1, 9, 2), ("hot", 2, 5, 0)], "product_id string, warehouse_id long, stock int, reserved int"),
+        spark.createDataFrame([(1, "Ohio", "East", 1, 9), (2, "Utah", "West", 1, 9)], "warehouse_id long, state string, region string, current_load int, capacity int"),
+    ).collect()
+    assert {r.signup_id: r.warehouse_id for r in got if r.warehouse_id} == {3 * i: 1 if i < 7 else 2 for i in range(12)}
+    assert len(got) == 3000 and seen.value == 12
+
+
+def test_warehouse_without_capacity_comes_last(spark):
+    lines = spark.createDataFrame([("Ohio", "East"), ("Utah", "West")], "state string, region string")
+    rows = [(1, "a", "East", 5, 0, 1, 1), (2, "b", "East", 9, 10, 1, 1), (3, "c", "West", 5, 0, 1, 1)]
+    warehouses = spark.createDataFrame(
+        rows, "warehouse_id long, warehouse_name string, region string, current_load int, capacity int, staff_on_shift int, loading_queue int"
+    )
+    assert {r.state: r.warehouse_id for r in supply.warehouse_routing(lines, warehouses).collect()} == {"Ohio": 2, "Utah": 3}
+
+
+def test_short_postal_codes_are_all_digits(spark):
+    codes = ["1234", "1234\n", "01234", "12345", "00012", "12a", "", None]
+    lines = spark.createDataFrame([(c, "o") for c in codes], "postal_code string, order_id string")
+    assert {r.postal_code: r.padded for r in short_postal_codes(lines).collect()} == {"1234": "01234", "01234": "01234", "00012": "00012"}
+
+
 def test_orders_without_stock_are_listed(spark, sf001, tmp_folder):
     out = os.path.join(tmp_folder, "routes")
     routed = reports.route_orders(spark, sf001, output_dir=out)
