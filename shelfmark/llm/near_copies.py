@@ -16,10 +16,11 @@ pair under a common key is compared, connected otherwise, or shown to be no link
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import components
@@ -30,6 +31,7 @@ SHINGLE_WORDS = 5
 MINHASHES = 3  # in each partial key
 MISSED = 0.001  # of the pairs that are just similar enough, at most so many share no table key
 LEAST_PERCENT = 85
+BATCH_BYTES = 16 << 20
 
 
 def partial_keys(percent: int) -> int:
@@ -172,34 +174,62 @@ def _alike(common: Column, sizes: Column, percent: int) -> Column:
 def _still_possible(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """node, pivot: further pairs under one pivot that may be links and are not connected yet.
 
-    Two nodes share at most the smaller of their parts in common with the pivot, and of the rest what both have.
+    Two nodes share at most the smaller of their parts in common with the pivot, and of the rest what both have. The rest is
+    looked up by shingle, but only where it can matter. A shingle found in one component alone joins nothing. A node that lacks
+    ``need`` shingles for a link with the smallest possible partner must find as many in the rest; if it has fewer it is left
+    out, and of those it has, all but ``need`` - 1 are enough to meet every partner, so the most common ones are left out.
     """
     rows = compared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_pivots = rows.groupBy("pivot").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    rows = rows.join(open_pivots.select("pivot"), "pivot").select("pivot", "node", "component", "n", "common", "own").checkpoint()
-    own = rows.select("pivot", "node", "component", "n", "common", F.explode("own").alias("shingle"))
+    open_pivots = (
+        rows.groupBy("pivot")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min("n").alias("least_n"))
+        .filter("least < most")
+        .select("pivot", "least_n")
+    )
+    partner = f"greatest(least_n, ({percent} * n + 99) div 100)"
+    need = F.expr(f"({percent} * (n + {partner}) + {99 + percent}) div {100 + percent} - common")
+    node = ["pivot", "node", "component", "n", "common"]
+    rows = rows.join(open_pivots, "pivot").select(*node, need.alias("need"), "own").checkpoint()
+
+    own = rows.select(*node, "need", F.explode("own").alias("shingle"))
+    between = own.groupBy("pivot", "shingle").agg(
+        F.count(F.lit(1)).alias("nodes"), F.min("component").alias("least"), F.max("component").alias("most")
+    ).filter("least < most").select("pivot", "shingle", "nodes")
+    rare_first = F.array_sort(F.collect_list(F.struct("nodes", "shingle")))
+    must = F.greatest("need", F.lit(1))
+    met = own.join(between, ["pivot", "shingle"]).groupBy(*node, "need").agg(rare_first.alias("met")).filter(F.size("met") >= must)
+    keyed = met.select(*node, F.explode(F.slice("met", F.lit(1), (F.size("met") - must + 1).cast("int"))).alias("key")).select(*node, "key.shingle")
+
+    enough = rows.filter("need <= 0").select(*node)
+    apart_too = enough.groupBy("pivot").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    enough = enough.join(apart_too.select("pivot"), "pivot", "left_semi")
+
     a, b = F.col("a"), F.col("b")
     apart = (a.component != b.component) & (a.node < b.node)
     in_pivot, sizes = F.least(a.common, b.common), a.n + b.n
     beside = F.least(a.n - a.common, b.n - b.common)
     one = F.struct("node", "component", "n", "common")
     found = []
-    for table, keys, most in ((rows, ["pivot"], in_pivot), (own, ["pivot", "shingle"], in_pivot + beside)):
+    for table, keys, most in ((enough, ["pivot"], in_pivot), (keyed, ["pivot", "shingle"], in_pivot + beside)):
         pairs = table.select(*keys, one.alias("a")).join(table.select(*keys, one.alias("b")), keys)
         found.append(pairs.filter(apart & _alike(most, sizes, percent)).select(a.node.alias("node"), b.node.alias("pivot")))
     return found[0].union(found[1]).distinct()
 
 
-def near_copies(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """One row per input row: doc_id, n_shingles, component_id, kept.
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts and sets to Python in batches of at most ``BATCH_BYTES`` while this lasts."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 
-    Words lie between white space, A-Z as a-z. A text with fewer than five words is one shingle of all of
-    them; null, empty and blank texts have none and are linked with nothing. Documents are linked when
-    100 * intersection >= ``percent`` * union of their sets, and ``component_id`` is the smallest doc_id that links lead to,
-    the document's own included. ``kept`` marks the documents that have their own.
-    Rows that share a doc_id count as one document. Rows without one are not compared: they have no component and are kept.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
+
+def _grouped(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of all documents, the node of each different set, and the component of each linked node; all of it stored."""
     keys = partial_keys(percent)
     sketches = _sketch(docs, keys).checkpoint()
     equal = ["n_shingles", "sum_hash", "xor_hash"]
@@ -215,7 +245,22 @@ def near_copies(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     repeated = full.join(classes, equal).groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).select("a", "b")
     certain = links(compared).union(repeated.filter("a < b")).checkpoint()
     more = _compare(_still_possible(compared, components(certain), percent), sets)
-    found = components(certain.union(links(more)))
+    return sketches, classes, components(certain.union(links(more)))
+
+
+def near_copies(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
+    """One row per input row: doc_id, n_shingles, component_id, kept.
+
+    Words lie between white space, A-Z as a-z. A text with fewer than five words is one shingle of all of
+    them; null, empty and blank texts have none and are linked with nothing. Documents are linked when
+    100 * intersection >= ``percent`` * union of their sets, and ``component_id`` is the smallest doc_id that links lead to,
+    the document's own included. ``kept`` marks the documents that have their own.
+    Rows that share a doc_id count as one document. Rows without one are not compared: they have no component and are kept.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    with _small_batches(docs.sparkSession):
+        sketches, classes, found = _grouped(docs, percent)
+    equal = ["n_shingles", "sum_hash", "xor_hash"]
     named = sketches.join(classes, equal, "left").join(found, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     return named.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfmark.llm import near_copies as module
 from shelfmark.llm.components import components
 from shelfmark.llm.exact_copies import drop_exact_copies, exact_groups
 from shelfmark.llm.near_copies import drop_near_copies, near_copies, partial_keys
@@ -94,6 +95,27 @@ def test_near_copies_match_all_pairs(spark):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), expected[r.doc_id], r.doc_id == expected[r.doc_id])
 
 
+def _pairs_tried(spark, monkeypatch, size: int) -> int:
+    """Pairs compared beside those with the pivot, for near copies of one text and as many texts that just fail to be."""
+    tried, possible = [], module._still_possible
+    monkeypatch.setattr(module, "_still_possible", lambda *args: tried.append(possible(*args).checkpoint()) or tried[-1])
+    rng, rows = random.Random(8), []
+    base = sentence(rng, 150)
+    for i in range(2 * size):
+        text = list(base)
+        for place in rng.sample(range(5, 145), 1 if i < size else 5):
+            text[place] = f"edit{rng.randrange(3)}" if i < size else f"edit{i}"
+        rows.append((i, " ".join(text)))
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).filter("component_id = 0").count()
+    assert got >= size
+    return tried[-1].count()
+
+
+def test_texts_beside_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    few, many = (_pairs_tried(spark, monkeypatch, size) for size in (50, 200))
+    assert few <= 50 and many <= 200
+
+
 def test_rows_that_share_a_doc_id_count_as_one_document(spark):
     a, b = ("one two three four five six", "seven eight nine ten eleven twelve")
     docs = spark.createDataFrame([(5, a), (5, b), (5, None), (3, b), (9, a)], "doc_id long, text string")
