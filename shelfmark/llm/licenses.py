@@ -1,7 +1,7 @@
 """License phrases and notices in texts, found by voting along diagonals.
 
-All runs of k words of all texts are joined by hash to the same runs of
-the license templates. A match at word p of a text and word t of a template votes for the diagonal
+The runs of k words of all texts are joined by hash to the same runs of
+the license templates; a run that no template can have is dropped while its text is read. A match at word p of a text and word t of a template votes for the diagonal
 p - t. An unbroken copy puts all its votes on one diagonal; a missing or
 added word moves the rest to a neighbouring one, so diagonals close to each other are merged.
 Short notices given several times in a row lie on close diagonals too. Such a span is too long for one copy and is cut
@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.license_texts import NOTICES, PHRASES
+from shelfmark.session import ensure_checkpoint_dir
 
 # Letters and digits, and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASE_RUN, NOTICE_RUN = 2, 4
 NEAR_DIAGONALS = 8
 LEAST_COVER = 0.75
@@ -31,9 +31,13 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.replace(text, F.lit("K"), F.lit("κ"))), F.lit(WORD), F.lit(0))
 
 
+def _run_hash(words: Column, word: Column, i: Column, k: int) -> Column:
+    """Hash of the k words from ``word`` at position i on. A run past the end of a text hashes with nulls and matches no template."""
+    return F.xxhash64(F.lit(k), word, *(F.get(words, i + j) for j in range(1, k)))
+
+
 def _runs(words: Column, k: int) -> Column:
-    """Hashes of the k words from each position on. Runs past the end of a text hash with nulls and match no template."""
-    return F.transform(words, lambda word, i: F.xxhash64(F.lit(k), word, *(F.get(words, i + j) for j in range(1, k))))
+    return F.transform(words, lambda word, i: _run_hash(words, word, i, k))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -51,17 +55,31 @@ def _templates(spark: SparkSession) -> DataFrame:
     )
 
 
-def license_spans(docs: DataFrame) -> DataFrame:
-    """All license places: doc_id, text_key, label, base, start and end (words from 0, end exclusive), cover (0 to 1)."""
+def _scan(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key, n_words and ``hits``: the runs of each text whose hash some template has, with their words.
+
+    Texts are read once. Only a word that begins a run of a template is worth hashing with its successors.
+    """
+    known = _templates(docs.sparkSession).select("run_words", "run_hash").collect()  # some hundred rows, fixed in license_texts
+    first_words, hashes = sorted({r.run_words[0] for r in known}), sorted({r.run_hash for r in known})
+    run = lambda word, i, k: F.struct(i.alias("place"), F.lit(k).alias("k"), _run_hash(F.col("words"), word, i, k).alias("hash"))
+    begun = F.transform("words", lambda word, i: F.when(word.isin(first_words), F.array(run(word, i, PHRASE_RUN), run(word, i, NOTICE_RUN))))
+    hits = F.transform(
+        F.filter(F.flatten(F.array_compact(begun)), lambda r: r["hash"].isin(hashes)),
+        lambda r: F.struct(r["place"].alias("place"), r["k"].alias("k"), r["hash"].alias("hash"), F.slice("words", r["place"] + 1, r["k"]).alias("words")),
+    )
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.coalesce("text", F.lit(""))).alias("words"))
-    n = F.size("words")
-    runs = words.select("*", F.posexplode(F.concat(_runs(F.col("words"), PHRASE_RUN), _runs(F.col("words"), NOTICE_RUN))).alias("i", "hash"))
-    templates = F.broadcast(_templates(docs.sparkSession))  # some hundred rows, fixed in license_texts
-    place = F.when(F.col("i") < n, F.col("i")).otherwise(F.col("i") - n)
-    same = (F.col("hash") == F.col("run_hash")) & (F.slice("words", (place + 1).cast("int"), F.col("k")) == F.col("run_words"))
+    return words.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), hits.alias("hits"))
+
+
+def _spans(scan: DataFrame) -> DataFrame:
+    """All license places: doc_id, text_key, label, base, start and end (words from 0, end exclusive), cover (0 to 1)."""
+    runs = scan.select("doc_id", "text_key", F.explode("hits").alias("hit")).select("doc_id", "text_key", "hit.place", "hit.hash", "hit.words")
+    templates = F.broadcast(_templates(scan.sparkSession))
+    same = (F.col("hash") == F.col("run_hash")) & (F.col("words") == F.col("run_words"))
     votes = (
         runs.join(templates, same)
-        .select("doc_id", "text_key", "label", "base", "k", "length", "at", place.alias("place"))
+        .select("doc_id", "text_key", "label", "base", "k", "length", "at", "place")
         .distinct()  # rows given several times vote once
     )
     one = ["doc_id", "text_key", "label", "base", "k", "length"]
@@ -101,9 +119,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     the longer notices; both are sorted and joined by commas. ``score`` is the largest part of a template
     that a span covers, 0 where there is none. A null text counts as empty.
     """
-    base = F.col("base")
+    ensure_checkpoint_dir(docs.sparkSession)
+    base, scan = F.col("base"), _scan(docs).checkpoint()
     summary = (
-        license_spans(docs)
+        _spans(scan)
         .groupBy("doc_id", "text_key")
         .agg(
             F.count_if(base).alias("n_base"),
@@ -115,10 +134,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         )
         .withColumnsRenamed({"doc_id": "s_id", "text_key": "s_key"})
     )
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_ANY_CASE)).cast("long")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), n_words.alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("s_id")) & (F.col("text_key") == F.col("s_key"))
-    return rows.join(summary, same, "left").select(
+    return scan.join(summary, same, "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
