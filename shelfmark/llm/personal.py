@@ -12,7 +12,9 @@ trusted patterns, are reported too, under the kind that their patterns mostly ho
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,7 +61,7 @@ def plain_personal(text: str) -> list[Span]:
     found = list(_emails(text)) if "@" in text else []
     if not DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and passes_luhn(digits):
@@ -80,9 +82,12 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
 def _occurrences(text: str, plain: list[Span]) -> list[dict]:
     """All identifiers of a text with their patterns; ``kind`` is null for those that no plain pattern matches."""
     places = list(plain)
+    starts = sorted(a for _, a, _ in plain)
+    reach = list(accumulate((b for _, _, b in sorted(plain, key=lambda s: s[1])), max))  # the farthest end so far
     other = list(SPELLED.finditer(text)) if "at]" in text or "at)" in text else []
     for m in [*other, *(NUMBER.finditer(text) if DIGIT.search(text) else ())]:
-        if not any(a < m.end() and m.start() < b for _, a, b in plain):
+        begun = bisect_left(starts, m.end())
+        if not begun or reach[begun - 1] <= m.start():
             places.append((None, *m.span()))
     return [
         {"kind": k, "start": a, "end": b, "instance": re.sub(r"[\x20().-]", "", text[a:b]).lower(), "patterns": _patterns(text, a, b)}
