@@ -157,11 +157,13 @@ class _Composer:
 def learn(pages: DataFrame, sample: int = 400, longest: int = 50_000, composed: int = 1200, seed: int = 3) -> BlockLabeller:
     """Fit the network on at most ``sample`` pages of up to ``longest`` characters, and on ``composed`` pages made of their texts.
 
-    The sample is the same on each run: the pages whose content hashes lowest.
+    The sample is the same on each run: the different pages whose content hashes lowest.
     """
-    html = pages.select("html").filter(F.length("html") <= longest).orderBy(F.xxhash64("html"), "html").limit(sample)
+    short = pages.filter(F.length("html") <= longest).select("html", F.xxhash64("html").alias("hash"))
+    lowest = [r.hash for r in short.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    chosen = short.filter(F.col("hash").isin(lowest)).groupBy("hash").agg(F.min("html").alias("html")).collect() if lowest else []
     examples: list[Example] = []
-    for (page,) in html.collect():
+    for _, page in sorted(chosen):
         found = text_blocks(page)
         examples.append((found, [int(_marked(b.path)) for b in found]))
     examples = [e for e in examples if any(e[1])]
