@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.tiers import CLV_TIERS, FREQUENCY_TIERS, RECENCY_TIERS, Bands, assign_tier
-from shelfmark.operators.features import category_affinity, latest_order_date
+from shelfmark.operators.features import category_affinity, customer_value, latest_order_date
 from shelfmark.functions.scalars import with_row
 from shelfmark.operators.rules import PLAYBOOK, Rule, holds, match_rules
 
@@ -90,6 +90,19 @@ def customer_facts(
     )
 
 
+def with_spending(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Facts with total_spent, order_count and ``subcat_spend``, a map from sub-category to spending, for rules on amounts."""
+    spent = (
+        lines.where(F.col("sub_category").isNotNull())
+        .groupBy("customer_id", "sub_category")
+        .agg(F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(28,4)").alias("spent"))
+        .groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("sub_category", "spent"))).alias("subcat_spend"))
+    )
+    value = customer_value(lines).select("customer_id", "total_spent", "order_count")
+    return facts.join(value, "customer_id", "left").join(spent, "customer_id", "left")
+
+
 def select_audience(facts: DataFrame, conditions: Sequence[tuple]) -> DataFrame:
     """Customers whose facts satisfy every condition; no conditions selects everyone."""
     return facts.where(holds(conditions)).select("customer_id")

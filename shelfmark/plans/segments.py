@@ -67,11 +67,12 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_segmentation(seg: Segmentation, out: str) -> None:
-    """Persist scaler, model, centers and the metrics record under ``out``."""
+    """Persist scaler, model, centers (as Parquet and CSV) and the metrics record under ``out``."""
     write_parquet(seg.scaler, os.path.join(out, "scaler"))
     seg.model.write().save(os.path.join(out, "kmeans_model"))
     centers = SG.centers_table(seg.model, seg.scaler, seg.assigned).join(seg.names, "cluster")
     write_parquet(centers, os.path.join(out, "centers"))
+    write_csv(centers.sparkSession.read.parquet(os.path.join(out, "centers")), os.path.join(out, "centers_csv"))
     write_json_record(SG.silhouette(seg.assigned, seg.model.getK()), os.path.join(out, "metrics"))
 
 
@@ -142,10 +143,28 @@ def dbscan_segments(
     spark: SparkSession, data_dir: str, eps: float = 1.0, min_samples: int = 7
 ) -> DataFrame:
     """customer_id, cluster (0.. by smallest customer id, -1 for noise), is_core."""
+    return _dbscan(_dbscan_points(spark, data_dir), eps, min_samples)
+
+
+def _dbscan_points(spark: SparkSession, data_dir: str) -> DataFrame:
     features = SG.feature_table(load_clean(spark, data_dir))
-    scaler = SG.fit_scaler(features, DBSCAN_FEATURES)
-    scaled = SG.apply_scaler(features, scaler, DBSCAN_FEATURES)
-    return dbscan(scaled, "customer_id", [f"z_{c}" for c in DBSCAN_FEATURES], eps, min_samples)
+    return SG.apply_scaler(features, SG.fit_scaler(features, DBSCAN_FEATURES), DBSCAN_FEATURES)
+
+
+def _dbscan(points: DataFrame, eps: float, min_samples: int) -> DataFrame:
+    return dbscan(points, "customer_id", [f"z_{c}" for c in DBSCAN_FEATURES], eps, min_samples)
+
+
+def dbscan_quality(spark: SparkSession, data_dir: str, eps: float = 1.0, min_samples: int = 7) -> DataFrame:
+    """One row on the density clusters: silhouette_score, n_clusters and noise, the customers in none.
+
+    The silhouette takes the noise as a group of its own, so scattered customers lower it.
+    """
+    points = _dbscan_points(spark, data_dir).checkpoint()
+    clusters = _dbscan(points, eps, min_samples).checkpoint()
+    found = clusters.agg(F.coalesce(F.max("cluster") + 1, F.lit(0)).alias("n"), F.count_if(F.col("cluster") < 0).alias("noise")).first()
+    score = SG.silhouette(points.join(clusters.drop("is_core"), "customer_id"), found.n, DBSCAN_FEATURES)
+    return score.withColumn("noise", F.lit(found.noise).cast("long"))
 
 
 def score_with_saved(spark: SparkSession, lines: DataFrame, model_dir: str) -> DataFrame:

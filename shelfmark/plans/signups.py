@@ -70,7 +70,7 @@ def refresh_segments(
 ) -> DataFrame:
     """Merge the sign-ups, refit segments on the warehouse with its additions, save model, centers and metrics.
 
-    Every merged customer is segmented; one without orders has zero features.
+    Every merged customer is segmented; one without orders has null features, which count as 0.
     """
     out = output_dir or job_folder(spark, "refresh")
     tables, lines = _warehouse(spark, data_dir, warehouse_dir)

@@ -7,6 +7,7 @@ from shelfmark.operators import baskets as B
 from shelfmark.operators import recommend as RC
 from shelfmark.operators.rules import PLAYBOOK, Rule, match_rules
 from shelfmark.plans import recommend as RP
+from shelfmark.plans.common import load_clean
 from tests.oracle import assert_same, duck
 
 TEN_BASKETS = (
@@ -223,3 +224,19 @@ def test_recommend_all_customers_writes_table(spark, sf001, tmp_folder):
         per_customer.setdefault(r.customer_id, []).append(r.rank)
         assert 0.0 <= r.score <= 1.0 and r.n_rules == len(r.rules)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in per_customer.values())
+
+
+def test_rules_on_amounts(spark, sf001):
+    spends = [("C1", "gt", "total_spent", 5000, ()), ("C2", "gte", "order_count", 10, ()), ("C3", "lt", "subcat_spend", 300, ("Chairs",))]
+    rules = [
+        {"name": name, "description": name, "conditions": [(fact, test, value, *key)], "actions": [("campaign", name)], "strength": 0.5, "reason": "Spent {total_spent}"}
+        for name, test, fact, value, key in spends
+    ]
+    got = {(r.customer_id, r.target) for r in RP.recommend_custom_rules(spark, sf001, rules).collect()}
+    lines = load_clean(spark, sf001).select("customer_id", "order_id", "sub_category", "sales").toPandas()
+    lines["sales"] = lines.sales.fillna(0)
+    by_customer = lines.groupby("customer_id")
+    total, orders = by_customer.sales.sum(), by_customer.order_id.nunique()
+    chairs = lines[lines.sub_category == "Chairs"].groupby("customer_id").sales.sum()
+    expected = {(c, "C1") for c in total[total > 5000].index} | {(c, "C2") for c in orders[orders >= 10].index} | {(c, "C3") for c in chairs[chairs < 300].index}
+    assert got == expected and {t for _, t in got} == {"C1", "C2", "C3"}

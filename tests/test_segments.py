@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.operators import features
 from shelfmark.operators import segments as SG
 from shelfmark.plans import segments as SP
+from shelfmark.plans import signups
 from shelfmark.plans.common import load_clean
 
 
@@ -118,3 +120,47 @@ def test_saved_model_scores_like_the_fitted_one(spark, sf001, tmp_folder):
     fitted = {r.customer_id: (r.cluster, r.cluster_name) for r in P.segment_customers(spark, sf001, out).collect()}
     scored = {r.customer_id: (r.cluster, r.cluster_name) for r in P.score_saved_segments(spark, sf001, out).collect()}
     assert scored == fitted and len(fitted) > 0
+
+
+def test_density_clusters_are_scored_with_their_noise(spark, sf001):
+    got = SP.dbscan_quality(spark, sf001).first()
+    clusters = {r.customer_id: r.cluster for r in SP.dbscan_segments(spark, sf001).collect()}
+    features = SG.feature_table(load_clean(spark, sf001))
+    cols = SP.DBSCAN_FEATURES
+    rows = SG.apply_scaler(features, SG.fit_scaler(features, cols), cols).select("customer_id", *[f"z_{c}" for c in cols]).collect()
+    x, labels = np.array([r[1:] for r in rows], dtype=float), np.array([clusters[r[0]] for r in rows])
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    scores = []
+    for i, own in enumerate(labels):
+        same = (labels == own).sum()
+        a = apart[i, labels == own].sum() / max(same - 1, 1)
+        b = min(apart[i, labels == u].mean() for u in set(labels) if u != own)
+        scores.append((b - a) / max(a, b) if same > 1 else 0)
+    assert got.silhouette_score == pytest.approx(np.mean(scores), abs=1e-4)
+    assert (got.n_clusters, got.noise) == (len(set(labels) - {-1}), (labels == -1).sum())
+
+
+def test_centers_are_the_means_of_their_customers_and_saved_as_csv(spark, sf001, tmp_folder):
+    out = os.path.join(tmp_folder, "centers")
+    members = SP.segment_customers(spark, sf001, out).toPandas().astype({"total_spent": float}).groupby("cluster")
+    stored = spark.read.csv(os.path.join(out, "centers_csv"), header=True, inferSchema=True).collect()
+    assert len(stored) == members.ngroups
+    for row in stored:
+        rows = members.get_group(row.cluster)
+        assert row.customers == len(rows) and row.cluster_name == rows.cluster_name.iloc[0]
+        # K-means stops when centers hardly move, so they may lie a little beside the final means.
+        assert row.center_total_spent == pytest.approx(rows.total_spent.mean(), rel=0.05)
+        assert row.mean_order_count == pytest.approx(rows.order_count.mean())
+
+
+def test_refreshed_segments_cover_merged_customers(spark, sf001, tmp_folder):
+    out = os.path.join(tmp_folder, "refresh")
+    rows = signups.refresh_segments(spark, sf001, out).collect()
+    merged = {r.customer_id: r.source for r in signups.append_customers(spark, sf001).collect()}
+    assert {r.customer_id: r.source for r in rows} == merged and len(rows) == len(merged)
+    known = {r.customer_id: r for r in features.customer_value(load_clean(spark, sf001)).collect()}
+    for r in rows:
+        old = known.get(r.customer_id)
+        assert (r.order_count or 0) - (old.order_count if old else 0) in (0, 1)  # a sign-up brings at most one order
+    assert len({r.cluster_name for r in rows}) == 4
+    assert all(os.path.exists(os.path.join(out, "segments", part)) for part in ("kmeans_model", "centers", "metrics"))
