@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import features
 from shelfmark.operators import segments as SG
 from shelfmark.plans import segments as SP
 from shelfmark.plans import signups
@@ -158,9 +157,9 @@ def test_refreshed_segments_cover_merged_customers(spark, sf001, tmp_folder):
     rows = signups.refresh_segments(spark, sf001, out).collect()
     merged = {r.customer_id: r.source for r in signups.append_customers(spark, sf001).collect()}
     assert {r.customer_id: r.source for r in rows} == merged and len(rows) == len(merged)
-    known = {r.customer_id: r for r in features.customer_value(load_clean(spark, sf001)).collect()}
-    for r in rows:
-        old = known.get(r.customer_id)
-        assert (r.order_count or 0) - (old.order_count if old else 0) in (0, 1)  # a sign-up brings at most one order
+    # Each order, old or brought by a sign-up, counts for one customer.
+    old = load_clean(spark, sf001).select("order_id").distinct().count()
+    new = spark.read.parquet(os.path.join(out, "warehouse", "orders")).count()
+    assert sum(r.order_count or 0 for r in rows) == old + new and new > 0
     assert len({r.cluster_name for r in rows}) == 4
     assert all(os.path.exists(os.path.join(out, "segments", part)) for part in ("kmeans_model", "centers", "metrics"))
