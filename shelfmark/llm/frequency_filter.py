@@ -10,7 +10,7 @@ from shelfmark.llm.words import mix
 
 STEP = 2**0.5  # ratio of neighbouring levels
 PROBES = 5
-BITS_PER_ENTRY = 10
+BITS_PER_PROBE = 2
 
 
 def level(counts: np.ndarray) -> np.ndarray:
@@ -23,28 +23,42 @@ def count_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, STEP ** (levels - 1.0), 0.0)
 
 
+def middle_of(levels: np.ndarray, unit: int = 1) -> np.ndarray:
+    """The middle of the whole numbers whose level is the given one when counted in ``unit``; 0 for level 0."""
+    first, after = (np.ceil(unit * STEP ** (levels - x) - 1e-6) for x in (1.0, 0.0))
+    return np.where(levels > 0, (first + after - 1) / 2, 0.0)
+
+
 class FrequencyFilter:
     """Holds 64-bit keys with quantised counts.
 
     A key of level q is entered q times, once for each level up to it. A lookup probes the levels in
     turn until one is missing. A false answer can only raise a count, and raises it by several levels
-    ever more rarely.
+    ever more rarely. More ``probes`` take more memory and make false answers rarer.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, probes: int = PROBES) -> None:
         levels = level(counts)
-        size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
-        self.mask = np.uint64((1 << (size - 1).bit_length()) - 1)
-        self.bits = np.zeros(int(self.mask) // 8 + 1, dtype=np.uint8)
+        size = max(64, int(levels.sum()) * probes * BITS_PER_PROBE)
+        self.probes = probes
+        self.bits = np.zeros((1 << (size - 1).bit_length()) // 8, dtype=np.uint8)
         for q in range(1, int(levels.max(initial=0)) + 1):
             for slots in self._slots(keys[levels >= q], q):
                 np.bitwise_or.at(self.bits, slots >> 3, np.left_shift(1, slots & 7).astype(np.uint8))
 
+    @classmethod
+    def from_bits(cls, bits: np.ndarray, probes: int = PROBES) -> FrequencyFilter:
+        """The filter whose ``bits`` were stored."""
+        held = cls.__new__(cls)
+        held.bits, held.probes = bits, probes
+        return held
+
     def _slots(self, keys: np.ndarray, q: int) -> Iterator[np.ndarray]:
+        mask = np.uint64(len(self.bits) * 8 - 1)
         first = mix(keys + np.uint64(q * 0x9E3779B97F4A7C15 % 2**64))
         step = mix(first) | np.uint64(1)
-        for _ in range(PROBES):
-            yield (first & self.mask).astype(np.int64)
+        for _ in range(self.probes):
+            yield (first & mask).astype(np.int64)
             first = first + step
 
     def _holds(self, keys: np.ndarray, q: int) -> np.ndarray:
@@ -53,11 +67,15 @@ class FrequencyFilter:
             held &= (self.bits[slots >> 3] >> (slots & 7)) & 1 == 1
         return held
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key, 0 for those not held."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key's count, 0 for those not held."""
         levels = np.zeros(len(keys), dtype=np.int64)
         left, q = np.arange(len(keys)), 1
         while len(left := left[self._holds(keys[left], q)]):
             levels[left] = q
             q += 1
-        return count_of(levels)
+        return levels
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The quantised count of each key, 0 for those not held."""
+        return count_of(self.levels(keys))

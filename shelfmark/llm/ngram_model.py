@@ -3,9 +3,11 @@
 Words and bigrams are counted over all training documents, and every count is used, however rare. A token's probability
 is its bigram's share of what followed the word before, smoothed by single-word probabilities.
 
-Each block of texts sends its distinct bigrams, with the rows they stand in, to where they are counted, and the counts go back
-to the rows as sums. So a bigram in every text has one row for each block. What is broadcast is bounded for any
-corpus: no more than n words can make up one in n of all tokens. Rarer words are counted along with their bigrams.
+Bigram counts are held in log-frequency Bloom filters and read by repeated probes. One filter with the common
+bigrams goes to all workers. Its size is bounded for any corpus, since no more than n keys can make up one in n of all bytes.
+The others are spread by hash over parts, as many as the corpus needs to keep each part's filter small. A block of
+texts sends each part one packed list of the bigrams it asks for, gets their levels back and is scored as a whole.
+Word counts take the same way, but exactly.
 """
 
 from __future__ import annotations
@@ -15,13 +17,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm.frequency_filter import FrequencyFilter, middle_of
 from shelfmark.llm.words import Block, HashSet, blocks, mix
 from shelfmark.session import ensure_checkpoint_dir
 
-COMMON = 1 << 22  # words that make up one in so many tokens are broadcast
+COMMON = 1 << 22  # keys with one occurrence in so many bytes of text, or more, are broadcast
+COMMON_PROBES = 10  # a false answer there would turn an unseen bigram into a common one
+PART_BYTES = 1 << 25  # of text for each part
+MERGE_AT = 1 << 21  # keys waiting to be added up in a task
 END = np.uint64(0x5D1E0F3A7C2B4961)  # the token after each text's last word
 HELD_BACK = 300.0  # pseudo-count that keeps some probability for unseen followers
 
@@ -32,96 +38,183 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return words, block.word_offsets + np.arange(len(block) + 1)
 
 
-def _rows(keys: np.ndarray, counts: np.ndarray, name: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], names=[name, "n"])
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token and the one before; an end stands before each text's first, as every text closes with one."""
+    return mix(mix(np.roll(tokens, 1)) + tokens)
 
 
-@dataclass
-class Counts:
-    """Exact counts of the common words and the totals over all training tokens."""
+def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part begins in sorted keys, and their number; a part is a range of hashes."""
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
-    words: HashSet
-    counts: np.ndarray
-    total: int
-    distinct: int
 
-    @property
-    def unit(self) -> float:
-        """Probability of a word never seen; a word seen c times has c + 1 times as much."""
-        return 1.0 / (self.total + self.distinct + 1)
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column whose row i holds the values from ``cuts[i]`` up to ``cuts[i + 1]``."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token and the one before; an end stands before each text's first, as every text closes with one."""
-    return mix(mix(np.roll(tokens, 1)) + tokens)
+def _values(column: pa.Array, row: int, kind: type) -> np.ndarray:
+    return np.frombuffer(column[row].as_buffer(), dtype=kind)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """token, n for a table of training texts; counted in each block before anything is shuffled."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                yield _rows(*np.unique(_tokens(block)[0], return_counts=True), "token")
-
-    return texts.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+class _Tally:
+    """Adds up counts of keys that come in pieces; memory grows with the distinct keys only."""
 
+    def __init__(self) -> None:
+        self.pieces = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        self.waiting = 0
 
-def _common(words: DataFrame) -> Counts:
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    rows = words.filter(F.col("n") * COMMON >= total).toPandas()
-    hashes, counts = rows["token"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    return Counts(HashSet(hashes), counts[np.argsort(hashes)], total, distinct)
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.pieces.append((keys, counts))
+        self.waiting += len(keys)
+        if self.waiting > max(MERGE_AT, len(self.pieces[0][0])):
+            self.merged()
 
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct keys and their counts."""
+        keys, counts = (np.concatenate(x) for x in zip(*self.pieces, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order].astype(np.int64)
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        self.pieces, self.waiting = [(keys[first], np.add.reduceat(counts, first) if len(first) else counts)], 0
+        return self.pieces[0]
 
-def _block_pairs(marked: DataFrame, counts: Counts) -> DataFrame:
-    """One row per block and distinct bigram: together, pair, seen, n, rows.
 
-    ``n`` counts it in training texts and ``rows`` has the key of its text for each place. ``seen`` is the second word's count
-    if that is common, else 0. All bigrams that end in the same rare word have the same ``together``.
-    """
-    shared = marked.sparkSession.sparkContext.broadcast(counts)
+def _count(texts: DataFrame, parts: int, least: int) -> DataFrame:
+    """One row per part: its word counts, the filter of its bigram counts, and the keys that occur ``least`` times or more."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, held_out = batch.column("key").to_numpy(), batch.column("held_out").to_numpy(zero_copy_only=False)
             for block in blocks(batch.column("text")):
-                tokens, offsets = _tokens(block)
-                pairs = _pairs(tokens)
-                order = np.argsort(pairs, kind="stable")
-                text = (np.repeat(np.arange(len(block)), np.diff(offsets)) + block.first)[order]
-                pairs, tokens = pairs[order], tokens[order]
-                first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-                pairs, tokens = pairs[first], tokens[first]
-                seen = np.zeros(len(first), dtype=np.int64)
-                at, place = counts.words.find(tokens)
-                seen[at] = counts.counts[place]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.where(seen > 0, pairs, tokens).view(np.int64)),
-                        pa.array(pairs.view(np.int64)),
-                        pa.array(seen),
-                        pa.array(np.add.reduceat((~held_out[text]).astype(np.int64), first)),
-                        pa.ListArray.from_arrays(pa.array(np.append(first, len(text)), pa.int32()), pa.array(keys[text])),
-                    ],
-                    names=["together", "pair", "seen", "n", "rows"],
-                )
-
-    return marked.select("key", "held_out", "text").mapInArrow(run, "together long, pair long, seen long, n long, rows array<long>")
+                tokens = _tokens(block)[0]
+                columns = [pa.array(np.arange(parts))]
+                for found in (tokens, _pairs(tokens)):
+                    keys, n = np.unique(found, return_counts=True)
+                    cuts = _cuts(keys, parts)
+                    columns += [_packed(keys, cuts), _packed(n.astype(np.uint32), cuts)]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "words", "word_n", "pairs", "pair_n"])
+
+    def store(part: int, words: _Tally, pairs: _Tally) -> pa.RecordBatch:
+        (words, word_n), (pairs, pair_n) = words.merged(), pairs.merged()
+        often, pair_often = word_n >= least, pair_n >= least
+        values = {
+            "words": words, "word_n": word_n, "pairs": FrequencyFilter(pairs, pair_n).bits,
+            "common": words[often], "common_n": word_n[often], "common_pairs": pairs[pair_often], "common_pair_n": pair_n[pair_often],
+        }
+        numbers = {"part": part, "total": int(word_n.sum()), "different": len(words)}
+        return pa.RecordBatch.from_pydict({k: pa.array([v]) for k, v in numbers.items()} | {k: pa.array([v.tobytes()], pa.binary()) for k, v in values.items()})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, words, pairs = None, _Tally(), _Tally()
+        for batch in batches:
+            for row, now in enumerate(batch.column("part").to_pylist()):
+                if now != part:
+                    if part is not None:
+                        yield store(part, words, pairs)
+                    part, words, pairs = now, _Tally(), _Tally()
+                words.add(_values(batch.column("words"), row, np.uint64), _values(batch.column("word_n"), row, np.uint32))
+                pairs.add(_values(batch.column("pairs"), row, np.uint64), _values(batch.column("pair_n"), row, np.uint32))
+        if part is not None:
+            yield store(part, words, pairs)
+
+    sent = texts.select("text").mapInArrow(count, "part long, words binary, word_n binary, pairs binary, pair_n binary")
+    return sent.repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part").mapInArrow(
+        merge,
+        "part long, total long, different long, words binary, word_n binary, pairs binary, "
+        "common binary, common_n binary, common_pairs binary, common_pair_n binary",
+    )
 
 
-def _count_tokens(texts: DataFrame) -> DataFrame:
-    """doc_id, held_out, key and n_tokens of each row."""
+@dataclass
+class Common:
+    """Counts of the words and bigrams that all workers know, and the totals over all training tokens."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words: HashSet
+    word_n: np.ndarray
+    pairs: FrequencyFilter
+    least: int
+    total: int
+    different: int
+
+    @classmethod
+    def gather(cls, stores: DataFrame, least: int) -> Common:
+        total, different = stores.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+        rows = stores.filter("length(common) + length(common_pairs) > 0").select("common", "common_n", "common_pairs", "common_pair_n").collect()
+        joined = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), dtype=kind)
+        words = joined("common", np.uint64)
+        pairs = FrequencyFilter(joined("common_pairs", np.uint64), joined("common_pair_n", np.int64) / least, COMMON_PROBES)
+        return cls(HashSet(words), joined("common_n", np.int64)[np.argsort(words)], pairs, least, total, different)
+
+
+class _Lookups:
+    """The distinct words and bigrams of a block, with the counts of the common ones and the rest to ask for."""
+
+    def __init__(self, block: Block, common: Common) -> None:
+        tokens, self.offsets = _tokens(block)
+        self.words, self.word_at = np.unique(tokens, return_inverse=True)
+        self.pairs, self.pair_at = np.unique(_pairs(tokens), return_inverse=True)
+        self.word_n = np.zeros(len(self.words), dtype=np.int64)
+        known, place = common.words.find(self.words)
+        self.word_n[known] = common.word_n[place]
+        self.pair_n = middle_of(common.pairs.levels(self.pairs), common.least)
+        self.open_words, self.open_pairs = np.flatnonzero(self.word_n == 0), np.flatnonzero(self.pair_n == 0)
+        # Blocks of equal texts ask for the same and share their answers.
+        self.id = int(np.sum(mix(tokens + np.arange(len(tokens), dtype=np.uint64))).view(np.int64))
+
+    def scores(self, unit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text: tokens seen in training, base score and score."""
+        alone, before = (self.word_n + 1) * unit, np.log10(1 + self.word_n / HELD_BACK)
+        # Every token also is the context of one other in its text, so the context's part can be added at the token itself.
+        n = self.word_n[self.word_at]
+        pair_n = np.minimum(self.pair_n[self.pair_at], np.minimum(n, np.roll(n, 1)))  # no bigram occurs more often than its words
+        score = np.log10(alone[self.word_at] + pair_n / HELD_BACK) - before[self.word_at]
+        first = self.offsets[:-1]
+        return tuple(np.add.reduceat(x, first) for x in ((n > 0).astype(np.int64), np.log10(alone)[self.word_at], score))
+
+
+def _answers(marked: DataFrame, stores: DataFrame, parts: int, common: Column) -> DataFrame:
+    """block, part, words, pairs: the counts of the words and the levels of the bigrams that a block asks a part for."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = [np.diff(b.word_offsets) + 1 for b in blocks(batch.column("text"))]
-            rest = [batch.column(c) for c in ("doc_id", "held_out", "key")]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(np.concatenate([np.zeros(0, np.int64), *n]))], names=["doc_id", "held_out", "key", "n_tokens"])
+            for block in blocks(batch.column("text")):
+                found = _Lookups(block, common.value)
+                words, pairs = found.words[found.open_words], found.pairs[found.open_pairs]
+                columns = [pa.array(np.full(parts, found.id)), pa.array(np.arange(parts)), _packed(words, _cuts(words, parts)), _packed(pairs, _cuts(pairs, parts))]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "words", "pairs"])
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {id_type}, held_out boolean, key long, n_tokens long")
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, words, word_n, pairs = None, None, None, None
+        for batch in batches:
+            column = {name: batch.column(name) for name in ("words", "word_n", "pairs")}
+            rows, answers = [], ([], [])
+            for row, (now, stored) in enumerate(zip(batch.column("part").to_pylist(), batch.column("stored").to_pylist(), strict=True)):
+                if stored:
+                    part, words, word_n = now, _values(column["words"], row, np.uint64).copy(), _values(column["word_n"], row, np.int64).copy()
+                    pairs = FrequencyFilter.from_bits(_values(column["pairs"], row, np.uint8).copy())
+                    continue
+                asked, asked_pairs = _values(column["words"], row, np.uint64), _values(column["pairs"], row, np.uint64)
+                n, levels = np.zeros(len(asked), dtype=np.uint32), np.zeros(len(asked_pairs), dtype=np.uint8)
+                if now == part:  # else no training text has anything of this part
+                    if len(words):
+                        place = np.minimum(np.searchsorted(words, asked), len(words) - 1)
+                        n = np.where(words[place] == asked, word_n[place], 0).astype(np.uint32)
+                    levels = pairs.levels(asked_pairs).astype(np.uint8)
+                rows.append(row)
+                answers[0].append(n.tobytes())
+                answers[1].append(levels.tobytes())
+            kept = [batch.column(name).take(pa.array(rows, pa.int64())) for name in ("block", "part")]
+            yield pa.RecordBatch.from_arrays([*kept, *(pa.array(a, pa.binary()) for a in answers)], names=["block", "part", "words", "pairs"])
+
+    nothing = F.lit(None)
+    asked = marked.select("text").mapInArrow(ask, "block long, part long, words binary, pairs binary")
+    rows = stores.select(nothing.cast("long").alias("block"), "part", F.lit(True).alias("stored"), "words", "word_n", "pairs").unionByName(
+        asked.select("block", "part", F.lit(False).alias("stored"), "words", nothing.cast("binary").alias("word_n"), "pairs")
+    )
+    ordered = rows.repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part", F.desc("stored"))
+    return ordered.mapInArrow(answer, "block long, part long, words binary, pairs binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -132,33 +225,51 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts tokens seen in training, ``base_score`` sums log10((c + 1) / (N + V + 1)) over
     the tokens, with c, N and V the token's, all and the distinct tokens of training; ``score`` is the model's log10
     probability of the text. Without training rows both use zero counts.
+
+    ``docs`` is read several times and must give its rows in the same order each time, as stored tables do; otherwise
+    the job stops with an error.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    held = F.coalesce(held_out, F.lit(False))
-    marked = docs.select("doc_id", "text", held.alias("held_out"), F.xxhash64("doc_id", "text", held).alias("key"))
-    words = count_words(marked.filter("NOT held_out")).checkpoint()
-    counts = _common(words)
-    together = Window.partitionBy("together")
-    word_n = F.when(F.col("seen") > 0, F.col("seen")).otherwise(F.sum("n").over(together))
-    pair_n = F.sum("n").over(Window.partitionBy("together", "pair"))
-    alone = (F.col("word_n") + 1) * F.lit(counts.unit)
-    # Every token also is the context of one other in its text, so the context's part can be added where the token is counted.
-    score = F.log10(alone + F.col("pair_n") / HELD_BACK) - F.log10(1 + F.col("word_n") / HELD_BACK)
-    sums = (
-        _block_pairs(marked, counts)
-        .select("rows", word_n.alias("word_n"), pair_n.alias("pair_n"))
-        .select("rows", (F.col("word_n") > 0).alias("known"), F.log10(alone).alias("base"), score.alias("score"))
-        .select(F.explode("rows").alias("key"), "known", "base", "score")
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("places"), F.count_if("known").alias("known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
-    )
-    copies = (F.col("places") / F.col("n_tokens")).alias("copies")  # equal rows have one key and are summed together
-    return _count_tokens(marked).join(sums, "key").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        F.round(F.col("known") / copies).cast("long").alias("n_known"),
-        F.lit(counts.total).cast("long").alias("train_tokens"),
-        (F.col("base") / copies).alias("base_score"),
-        (F.col("score") / copies).alias("score"),
+    marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    size = marked.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    parts, least = size // PART_BYTES + 1, size // COMMON + 1
+    stores = _count(marked.filter("NOT held_out"), parts, least).checkpoint()
+    known = Common.gather(stores, least)
+    common, unit = docs.sparkSession.sparkContext.broadcast(known), 1.0 / (known.total + known.different + 1)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                lists = [
+                    pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), pa.concat_arrays([batch.column(c).slice(block.first, len(block))]))
+                    for c in ("doc_id", "held_out", "text")
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array([_Lookups(block, common.value).id]), *lists], names=["block", "doc_id", "held_out", "text"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, answers = None, []
+        for batch in batches:
+            for row, (now, part) in enumerate(zip(batch.column("block").to_pylist(), batch.column("part").to_pylist(), strict=True)):
+                if now != block:
+                    block, answers = now, {}
+                if part is not None:
+                    answers[part] = [_values(batch.column(name), row, kind).copy() for name, kind in (("words", np.uint32), ("pairs", np.uint8))]
+                    continue
+                if len(answers) < parts:
+                    raise RuntimeError("The documents came in another order when read again; store them as a table first")
+                ids, held, texts = (batch.column(name)[row].values for name in ("doc_id", "held_out", "text"))
+                found = _Lookups(next(blocks(texts, block_bytes=1 << 62)), common.value)
+                words, pairs = (np.concatenate(x) for x in zip(*(answers[p] for p in range(parts)), strict=True))
+                found.word_n[found.open_words], found.pair_n[found.open_pairs] = words, middle_of(pairs.astype(np.int64))
+                n_known, base, total = found.scores(unit)
+                yield pa.RecordBatch.from_arrays(
+                    [ids, held, *map(pa.array, (np.diff(found.offsets), n_known, np.full(len(ids), known.total), base, total))],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+                )
+
+    packed = marked.mapInArrow(pack, f"block long, doc_id array<{id_type}>, held_out array<boolean>, text array<string>")
+    rows = _answers(marked, stores, parts, common).unionByName(packed, allowMissingColumns=True)
+    return rows.repartition(parts, "block").sortWithinPartitions("block", F.asc_nulls_last("part")).mapInArrow(
+        score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

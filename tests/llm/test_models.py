@@ -24,9 +24,10 @@ def test_filter_keeps_counts_to_a_step_and_rarely_invents_any():
     assert (held.counts(rng.integers(0, 2**63, 20_000, dtype=np.uint64)) > 0).mean() < 0.05
 
 
-@pytest.mark.parametrize("common", [50, ngram_model.COMMON])  # with 50, most words reach the documents through the join
-def test_base_score_is_exact_and_the_model_does_better_on_held_out_texts(spark, monkeypatch, common):
+@pytest.mark.parametrize("common, part_bytes", [(50, 1 << 15), (ngram_model.COMMON, ngram_model.PART_BYTES)])  # many parts, and one
+def test_base_score_is_exact_and_the_model_does_better_on_held_out_texts(spark, monkeypatch, common, part_bytes):
     monkeypatch.setattr(ngram_model, "COMMON", common)
+    monkeypatch.setattr(ngram_model, "PART_BYTES", part_bytes)
     rng = random.Random(2)
     rows = [(i, " ".join(w for x in sentence(rng, 80) for w in (x, "of", "the")).title(), "a", "", 0) for i in range(120)]
     docs = spark.createDataFrame([*ODD, *rows], SCHEMA)
@@ -47,9 +48,10 @@ def test_base_score_is_exact_and_the_model_does_better_on_held_out_texts(spark,
     assert ngram_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-@pytest.mark.parametrize("common", [50, ngram_model.COMMON])
-def test_every_bigram_counts_however_rare(spark, monkeypatch, common):
+@pytest.mark.parametrize("common, part_bytes", [(50, 1 << 15), (ngram_model.COMMON, ngram_model.PART_BYTES)])
+def test_every_bigram_counts_however_rare(spark, monkeypatch, common, part_bytes):
     monkeypatch.setattr(ngram_model, "COMMON", common)
+    monkeypatch.setattr(ngram_model, "PART_BYTES", part_bytes)
     rng = random.Random(9)
     rows = [*ODD, *((i, " ".join(sentence(rng, 60)), "a", "", 0) for i in range(60))]
     held = lambda i: i is not None and i % 7 == 2
@@ -58,9 +60,14 @@ def test_every_bigram_counts_however_rare(spark, monkeypatch, common):
     double = Counter(p for i, t in texts if not held(i) for p in zip(t, t[1:]))
     unit, back = 1 / (sum(single.values()) + len(single) + 1), ngram_model.HELD_BACK
     chance = lambda v, w: (double[v, w] + back * (single[w] + 1) * unit) / (single[v] + back)
-    expected = Counter((i, round(sum(math.log10(chance(*p)) for p in zip(t, t[1:])), 3)) for i, t in texts)
-    got = ngram_model.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 7 == 2)
-    assert Counter((r.doc_id, round(r.score, 3)) for r in got.collect()) == expected
+    order = lambda pair: (pair[0] is None, pair)
+    expected = sorted(((i, sum(math.log10(chance(*p)) for p in zip(t, t[1:]))) for i, t in texts), key=order)
+    rows = ngram_model.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 7 == 2).collect()
+    got = sorted(((r.doc_id, r.score) for r in rows), key=order)
+    assert [i for i, _ in got] == [i for i, _ in expected]
+    for (_, score), (_, exact) in zip(got, expected, strict=True):  # counts are held in steps of a factor
+        assert math.isclose(score, exact, rel_tol=0.02, abs_tol=0.15)
+    assert math.isclose(sum(s for _, s in got), sum(s for _, s in expected), rel_tol=0.01)
 
 
 def _brute_alignment(a: list[int], b: list[int]) -> int:
