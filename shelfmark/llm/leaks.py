@@ -1,9 +1,10 @@
 """Benchmark items that leaked into training documents, also edited or paraphrased copies.
 
-Seeds are the rarest runs of words of every stretch of an item, by their frequency over all
-documents. Runs that no document has are left out, since an edit may have broken them in the only copy. A widely
-copied item keeps its seeds, since rarity only ranks the runs of one stretch. So any five unchanged words in a row hold a seed. Where a seed stands in a document, the passage around it is aligned with the item
-(Smith-Waterman on words), and the best local alignment decides.
+Seeds are runs of an item's words that some document has. The rarest run of every stretch, by its frequency over all
+documents, leads straight to an alignment of the passage around it with the item (Smith-Waterman on words), and
+the best local alignment decides. An edited copy may have lost just these runs while an intact copy keeps them. So
+the other runs count as well, but a passage that only they point to is aligned only if it has enough of the item's words for a
+leak. No alignment scores more than that number, so nothing is lost: any three unchanged words in a row are enough to be found.
 
 Benchmark items are taken in blocks of bounded size. Each block is sent to all tasks and the documents are scanned
 for it in place, so no text is shuffled.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.words import PUNCTUATION, HashSet, blocks, grams
 
 SEED_WORDS = 3
-STRETCH = 3  # seeds within any so many consecutive runs that documents have: at least one
+STRETCH = 3  # of so many consecutive runs the rarest is a leading seed
 BLOCK_CHARACTERS = 20_000_000
 LEAST_SHARE = 0.4  # of the item's words, as alignment score
 ENOUGH_WORDS = 30  # an alignment of this score is a leak however long the item is
@@ -39,7 +40,12 @@ class Items:
     runs: HashSet
     run_items: np.ndarray  # for each place of a run, in order of the run's hash: item,
     run_places: np.ndarray  # word where it starts
-    run_starts: np.ndarray  # and where the places of each distinct run begin in those two
+    leads: np.ndarray  # and whether it is the rarest of a stretch;
+    run_starts: np.ndarray  # where the places of each distinct run begin in those three
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        return np.array([len(w) for w in self.words], dtype=np.int64)
 
     @classmethod
     def build(cls, ids: np.ndarray, texts: pa.Array) -> Items:
@@ -48,29 +54,29 @@ class Items:
         hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *found])
         items = np.repeat(np.arange(len(words)), [len(f) for f in found])
         places = np.concatenate([np.zeros(0, dtype=np.int64), *(np.arange(len(f)) for f in found)])
-        return cls(ids, words, *cls._index(hashes, items, places))
+        return cls(ids, words, *cls._index(hashes, items, places, np.zeros(len(hashes), dtype=bool)))
 
     @staticmethod
-    def _index(hashes: np.ndarray, items: np.ndarray, places: np.ndarray) -> tuple[HashSet, np.ndarray, np.ndarray, np.ndarray]:
+    def _index(hashes: np.ndarray, items: np.ndarray, places: np.ndarray, leads: np.ndarray) -> tuple[HashSet, *tuple[np.ndarray, ...]]:
         order = np.argsort(hashes, kind="stable")
         runs = HashSet(hashes)
-        return runs, items[order], places[order], np.append(np.searchsorted(hashes[order], runs.hashes), len(hashes))
+        return runs, items[order], places[order], leads[order], np.append(np.searchsorted(hashes[order], runs.hashes), len(hashes))
 
     def seeds(self, documents: np.ndarray) -> Items:
-        """The items with only those runs that are the rarest of a stretch; ``documents`` counts each distinct run's documents."""
+        """The items with only the runs that documents have, the rarest marked; ``documents`` counts each distinct run's documents."""
         of_run = np.repeat(np.arange(len(self.runs.hashes)), np.diff(self.run_starts))
         order = np.lexsort((self.run_places, self.run_items))
         item, place, run = self.run_items[order], self.run_places[order], of_run[order]
         rank = np.empty(len(documents), dtype=np.int64)
         rank[np.lexsort((self.runs.hashes, documents))] = np.arange(len(documents))
         rank[documents == 0] = len(documents)
-        chosen = np.zeros(len(order), dtype=bool)
+        leads = np.zeros(len(order), dtype=bool)
         for first in np.flatnonzero(np.diff(item, prepend=-1)):
             last = first + int(np.searchsorted(item[first:], item[first], side="right"))
             for a in range(first, max(first + 1, last - STRETCH + 1)):
-                chosen[a + int(np.argmin(rank[run[a : min(a + STRETCH, last)]]))] = True
-        chosen &= documents[run] > 0
-        index = self._index(self.runs.hashes[run[chosen]], item[chosen], place[chosen])
+                leads[a + int(np.argmin(rank[run[a : min(a + STRETCH, last)]]))] = True
+        known = documents[run] > 0
+        index = self._index(self.runs.hashes[run[known]], item[known], place[known], leads[known])
         return Items(self.ids, self.words, *index)
 
 
@@ -103,23 +109,20 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _regions(items: Items, places: np.ndarray, runs: np.ndarray, n_words: int) -> Iterator[tuple[int, int, int]]:
-    """Item, first and last word of the passages that seeds point to; overlapping ones of an item are merged."""
+def _regions(items: Items, places: np.ndarray, runs: np.ndarray, n_words: int) -> Iterator[tuple[int, int, int, bool]]:
+    """Item, first and last word of the passages that seeds point to, and whether a leading one does; overlapping ones of an item are merged."""
     counts = np.diff(items.run_starts)[runs]
     at = np.repeat(items.run_starts[runs], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     item, start = items.run_items[at], np.repeat(places, counts) - items.run_places[at]
     order = np.lexsort((start, item))
-    open_item, first, last = -1, 0, 0
-    for i, a in zip(item[order].tolist(), start[order].tolist(), strict=True):
-        length = len(items.words[i])
-        slack = length // 4 + 2
-        if i != open_item or a - slack > last:
-            if open_item >= 0:
-                yield open_item, max(0, first), min(n_words, last)
-            open_item, first = i, a - slack
-        last = a + length + slack
-    if open_item >= 0:
-        yield open_item, max(0, first), min(n_words, last)
+    item, start, leads = item[order], start[order], items.leads[at][order]
+    length = items.lengths[item]
+    slack = length // 4 + 2
+    opens = np.append(True, (item[1:] != item[:-1]) | (start[1:] - slack[1:] > (start + length + slack)[:-1]))
+    first = np.flatnonzero(opens)
+    last = np.append(first[1:], len(item)) - 1
+    found = (item[first], np.maximum(0, (start - slack)[first]), np.minimum(n_words, (start + length + slack)[last]), np.logical_or.reduceat(leads, first))
+    return zip(*(x.tolist() for x in found), strict=True)
 
 
 def _find_block(docs: DataFrame, items: Items, least_share: float) -> DataFrame:
@@ -145,10 +148,13 @@ def _find_block(docs: DataFrame, items: Items, least_share: float) -> DataFrame:
         for batch in batches:
             rows, found = [], []
             for row, words, places, runs in _hits(batch.column("text"), known.runs):
-                for i, first, last in _regions(known, places, runs, len(words)):
+                for i, first, last, leads in _regions(known, places, runs, len(words)):
                     item = known.words[i]
+                    least = min(least_share * len(item), ENOUGH_WORDS)
+                    if not leads and np.isin(item, words[first:last]).sum() < least:
+                        continue
                     score, end, item_end = align(words[first:last], item)
-                    if score >= min(least_share * len(item), ENOUGH_WORDS):
+                    if score >= least:
                         back, length, _ = align(words[first : first + end][::-1], item[:item_end][::-1])
                         rows.append(row)
                         found.append((i, first + end - length, first + end, score, score / len(item)))

@@ -45,7 +45,7 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each part begins in sorted keys, and their number; a part is a range of hashes."""
-    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 

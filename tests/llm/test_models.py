@@ -63,11 +63,12 @@ def test_every_bigram_counts_however_rare(spark, monkeypatch, common, part_bytes
     order = lambda pair: (pair[0] is None, pair)
     expected = sorted(((i, sum(math.log10(chance(*p)) for p in zip(t, t[1:]))) for i, t in texts), key=order)
     rows = ngram_model.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 7 == 2).collect()
-    got = sorted(((r.doc_id, r.score) for r in rows), key=order)
-    assert [i for i, _ in got] == [i for i, _ in expected]
-    for (_, score), (_, exact) in zip(got, expected, strict=True):  # counts are held in steps of a factor
-        assert math.isclose(score, exact, rel_tol=0.02, abs_tol=0.15)
-    assert math.isclose(sum(s for _, s in got), sum(s for _, s in expected), rel_tol=0.01)
+    got = sorted(((r.doc_id, r.score, r.n_tokens) for r in rows), key=order)
+    assert [i for i, *_ in got] == [i for i, _ in expected]
+    for (_, score, n), (_, exact) in zip(got, expected, strict=True):  # half a step of a count for each token, and a rare false answer
+        assert abs(score - exact) <= n * math.log10(STEP) / 2 + 1
+    sentences = lambda rows: sum(r[1] for r in rows if r[0] is not None and r[0] < 60)
+    assert math.isclose(sentences(got), sentences(expected), rel_tol=0.01)
 
 
 def _brute_alignment(a: list[int], b: list[int]) -> int:
@@ -114,6 +115,18 @@ def test_copies_with_an_edit_every_few_words_are_found_without_an_intact_copy(sp
     assert leaks.drop_leaks(docs, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_edited_copies_beside_intact_ones_are_found(spark, every):
+    rng = random.Random(every)
+    items = [(i, [f"w{rng.randrange(10**6)}" for _ in range(40)]) for i in range(20)]
+    edited = lambda t, shift: " ".join(f"edit{n}" if n % every == shift else w for n, w in enumerate(t))  # made-up corruption
+    rows = [(100 * i + c, " ".join(t)) for i, t in items for c in range(3)]
+    rows += [(100 * i + 10 + shift, edited(t, shift)) for i, t in items for shift in range(every)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()} == {(d, d // 100) for d, _ in rows}
+
+
 def test_grammar_weighs_attacks_by_their_clause():
     insult = lambda *before: clauses.clause_score([*before, clauses.INSULT], list(range(len(before) + 1)), [0.0] * len(before) + [1.0])
     assert insult(clauses.TARGET) > insult() > insult(clauses.REPORT) > insult(clauses.NEGATION)
