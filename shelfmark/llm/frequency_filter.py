@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from shelfmark.llm.words import mix
@@ -41,10 +39,13 @@ class FrequencyFilter:
         levels = level(counts)
         size = max(64, int(levels.sum()) * probes * BITS_PER_PROBE)
         self.probes = probes
-        self.bits = np.zeros((1 << (size - 1).bit_length()) // 8, dtype=np.uint8)
+        held = np.zeros(1 << (size - 1).bit_length(), dtype=bool)
         for q in range(1, int(levels.max(initial=0)) + 1):
-            for slots in self._slots(keys[levels >= q], q):
-                np.bitwise_or.at(self.bits, slots >> 3, np.left_shift(1, slots & 7).astype(np.uint8))
+            slot, step = self._start(keys[levels >= q], q)
+            for _ in range(probes):
+                held[slot & np.uint64(len(held) - 1)] = True
+                slot = slot + step
+        self.bits = np.packbits(held, bitorder="little")
 
     @classmethod
     def from_bits(cls, bits: np.ndarray, probes: int = PROBES) -> FrequencyFilter:
@@ -53,25 +54,28 @@ class FrequencyFilter:
         held.bits, held.probes = bits, probes
         return held
 
-    def _slots(self, keys: np.ndarray, q: int) -> Iterator[np.ndarray]:
-        mask = np.uint64(len(self.bits) * 8 - 1)
+    @staticmethod
+    def _start(keys: np.ndarray, q: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first slot of each key at level q and the way from each of its slots to the next."""
         first = mix(keys + np.uint64(q * 0x9E3779B97F4A7C15 % 2**64))
-        step = mix(first) | np.uint64(1)
-        for _ in range(self.probes):
-            yield (first & mask).astype(np.int64)
-            first = first + step
+        return first, mix(first) | np.uint64(1)
 
-    def _holds(self, keys: np.ndarray, q: int) -> np.ndarray:
-        held = np.ones(len(keys), dtype=bool)
-        for slots in self._slots(keys, q):
-            held &= (self.bits[slots >> 3] >> (slots & 7)) & 1 == 1
-        return held
+    def _held(self, keys: np.ndarray, q: int) -> np.ndarray:
+        """Positions of the keys that are in the filter at level q."""
+        at, mask = np.arange(len(keys)), np.uint64(len(self.bits) * 8 - 1)
+        slot, step = self._start(keys, q)
+        for _ in range(self.probes):
+            bit = slot & mask
+            hit = np.flatnonzero((self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+            at, step = at[hit], step[hit]
+            slot = slot[hit] + step
+        return at
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key's count, 0 for those not held."""
         levels = np.zeros(len(keys), dtype=np.int64)
         left, q = np.arange(len(keys)), 1
-        while len(left := left[self._holds(keys[left], q)]):
+        while len(left := left[self._held(keys[left], q)]):
             levels[left] = q
             q += 1
         return levels

@@ -12,6 +12,7 @@ Word counts take the same way, but exactly.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from shelfmark.session import ensure_checkpoint_dir
 
 COMMON = 1 << 22  # keys with one occurrence in so many bytes of text, or more, are broadcast
 COMMON_PROBES = 10  # a false answer there would turn an unseen bigram into a common one
-PART_BYTES = 1 << 25  # of text for each part
+PART_BYTES = 1 << 24  # of text for each part
 MERGE_AT = 1 << 21  # keys waiting to be added up in a task
 END = np.uint64(0x5D1E0F3A7C2B4961)  # the token after each text's last word
 HELD_BACK = 300.0  # pseudo-count that keeps some probability for unseen followers
@@ -148,6 +149,13 @@ class Common:
         return cls(HashSet(words), joined("common_n", np.int64)[np.argsort(words)], pairs, least, total, different)
 
 
+def _name(block: Block) -> int:
+    """A number made from the block's texts; blocks of equal texts ask for the same and share their answers."""
+    content = hashlib.blake2b(block.data, digest_size=8)
+    content.update(block.text_offsets)
+    return int.from_bytes(content.digest(), "little", signed=True)
+
+
 class _Lookups:
     """The distinct words and bigrams of a block, with the counts of the common ones and the rest to ask for."""
 
@@ -160,8 +168,6 @@ class _Lookups:
         self.word_n[known] = common.word_n[place]
         self.pair_n = middle_of(common.pairs.levels(self.pairs), common.least)
         self.open_words, self.open_pairs = np.flatnonzero(self.word_n == 0), np.flatnonzero(self.pair_n == 0)
-        # Blocks of equal texts ask for the same and share their answers.
-        self.id = int(np.sum(mix(tokens + np.arange(len(tokens), dtype=np.uint64))).view(np.int64))
 
     def scores(self, unit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: tokens seen in training, base score and score."""
@@ -182,7 +188,7 @@ def _answers(marked: DataFrame, stores: DataFrame, parts: int, common: Column) -
             for block in blocks(batch.column("text")):
                 found = _Lookups(block, common.value)
                 words, pairs = found.words[found.open_words], found.pairs[found.open_pairs]
-                columns = [pa.array(np.full(parts, found.id)), pa.array(np.arange(parts)), _packed(words, _cuts(words, parts)), _packed(pairs, _cuts(pairs, parts))]
+                columns = [pa.array(np.full(parts, _name(block))), pa.array(np.arange(parts)), _packed(words, _cuts(words, parts)), _packed(pairs, _cuts(pairs, parts))]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "words", "pairs"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +251,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), pa.concat_arrays([batch.column(c).slice(block.first, len(block))]))
                     for c in ("doc_id", "held_out", "text")
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array([_Lookups(block, common.value).id]), *lists], names=["block", "doc_id", "held_out", "text"])
+                yield pa.RecordBatch.from_arrays([pa.array([_name(block)]), *lists], names=["block", "doc_id", "held_out", "text"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, answers = None, []
