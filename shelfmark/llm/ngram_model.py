@@ -40,8 +40,20 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token and the one before; an end stands before each text's first, as every text closes with one."""
-    return mix(mix(np.roll(tokens, 1)) + tokens)
+    """A 48-bit hash of each token and the one before, in the upper bits; an end stands before each text's first, as every text closes with one."""
+    return mix(mix(np.roll(tokens, 1)) + tokens) & np.uint64(2**64 - 2**16)
+
+
+def _short(pairs: np.ndarray) -> np.ndarray:
+    """The six bytes of each bigram hash that are in use, one row each."""
+    return pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]
+
+
+def _whole(sent: np.ndarray) -> np.ndarray:
+    """The bigram hashes whose bytes in use were sent."""
+    out = np.zeros((len(sent) // 6, 8), dtype=np.uint8)
+    out[:, 2:] = sent.reshape(-1, 6)
+    return out.view("<u8").ravel()
 
 
 def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -52,8 +64,9 @@ def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """A binary column whose row i holds the values from ``cuts[i]`` up to ``cuts[i + 1]``."""
-    offsets = (cuts * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+    width = values.itemsize * (values.shape[1] if values.ndim > 1 else 1)
+    offsets = (cuts * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
 
 
 def _values(column: pa.Array, row: int, kind: type) -> np.ndarray:
@@ -91,10 +104,10 @@ def _count(texts: DataFrame, parts: int, least: int) -> DataFrame:
             for block in blocks(batch.column("text")):
                 tokens = _tokens(block)[0]
                 columns = [pa.array(np.arange(parts))]
-                for found in (tokens, _pairs(tokens)):
+                for found, sent in ((tokens, np.asarray), (_pairs(tokens), _short)):
                     keys, n = np.unique(found, return_counts=True)
                     cuts = _cuts(keys, parts)
-                    columns += [_packed(keys, cuts), _packed(n.astype(np.uint32), cuts)]
+                    columns += [_packed(sent(keys), cuts), _packed(n.astype(np.uint32), cuts)]
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "words", "word_n", "pairs", "pair_n"])
 
     def store(part: int, words: _Tally, pairs: _Tally) -> pa.RecordBatch:
@@ -116,7 +129,7 @@ def _count(texts: DataFrame, parts: int, least: int) -> DataFrame:
                         yield store(part, words, pairs)
                     part, words, pairs = now, _Tally(), _Tally()
                 words.add(_values(batch.column("words"), row, np.uint64), _values(batch.column("word_n"), row, np.uint32))
-                pairs.add(_values(batch.column("pairs"), row, np.uint64), _values(batch.column("pair_n"), row, np.uint32))
+                pairs.add(_whole(_values(batch.column("pairs"), row, np.uint8)), _values(batch.column("pair_n"), row, np.uint32))
         if part is not None:
             yield store(part, words, pairs)
 
@@ -188,7 +201,7 @@ def _answers(marked: DataFrame, stores: DataFrame, parts: int, common: Column) -
             for block in blocks(batch.column("text")):
                 found = _Lookups(block, common.value)
                 words, pairs = found.words[found.open_words], found.pairs[found.open_pairs]
-                columns = [pa.array(np.full(parts, _name(block))), pa.array(np.arange(parts)), _packed(words, _cuts(words, parts)), _packed(pairs, _cuts(pairs, parts))]
+                columns = [pa.array(np.full(parts, _name(block))), pa.array(np.arange(parts)), _packed(words, _cuts(words, parts)), _packed(_short(pairs), _cuts(pairs, parts))]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "words", "pairs"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +214,7 @@ def _answers(marked: DataFrame, stores: DataFrame, parts: int, common: Column) -
                     part, words, word_n = now, _values(column["words"], row, np.uint64).copy(), _values(column["word_n"], row, np.int64).copy()
                     pairs = FrequencyFilter.from_bits(_values(column["pairs"], row, np.uint8).copy())
                     continue
-                asked, asked_pairs = _values(column["words"], row, np.uint64), _values(column["pairs"], row, np.uint64)
+                asked, asked_pairs = _values(column["words"], row, np.uint64), _whole(_values(column["pairs"], row, np.uint8))
                 n, levels = np.zeros(len(asked), dtype=np.uint32), np.zeros(len(asked_pairs), dtype=np.uint8)
                 if now == part:  # else no training text has anything of this part
                     if len(words):
