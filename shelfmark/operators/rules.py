@@ -74,11 +74,15 @@ def holds(conditions: Sequence[tuple], rule: str = "audience") -> Column:
     return result
 
 
+def reason_pieces(rule: Rule, facts: Sequence[str]) -> list[str]:
+    """The reason as texts and names of facts in turns; the description if there is no reason or it names an unknown fact."""
+    pieces = re.split(r"\{([^{}]*)\}", rule.reason)
+    return pieces if rule.reason and set(pieces[1::2]) <= set(facts) else [rule.description or rule.name]
+
+
 def reason_text(rule: Rule, facts: Sequence[str]) -> Column:
-    """The reason with each {fact} filled in; the description if there is no reason or it names an unknown fact."""
-    pieces = re.split(r"\{([^{}]*)\}", rule.reason)  # texts and names in turns
-    if not rule.reason or not set(pieces[1::2]) <= set(facts):
-        return F.lit(rule.description or rule.name)
+    """The reason with each {fact} filled in."""
+    pieces = reason_pieces(rule, facts)
     return F.concat(
         *(F.coalesce(F.col(p).cast("string"), F.lit("none")) if i % 2 else F.lit(p) for i, p in enumerate(pieces))
     )
