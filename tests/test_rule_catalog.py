@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.operators import affinity
+from shelfmark.operators.numbering import number_rows
 from shelfmark.plans import mining, quality, recommend
 from tests.oracle import duck
 
@@ -67,3 +69,29 @@ def test_top_association_rules_are_the_strongest(spark, sf001):
     top = recommend.top_association_rules(spark, sf001).collect()
     lifts = sorted((r.lift for r in recommend.association_rules(spark, sf001).collect()), reverse=True)
     assert sorted((r.lift for r in top), reverse=True) == lifts[: len(top)] and top
+
+
+def test_rules_that_begin_like_those_of_similar_products_are_kept_once(spark):
+    """Made-up rules: a segment named 'Bought:x' makes a combination read like a rule of similar products."""
+    frame = lambda *rows: spark.createDataFrame([(a, b, 0.1, 0.2, lift, 3, 9) for a, b, lift in rows], "antecedent string, consequent string, support double, confidence double, lift double, co_occurrence long, antecedent_orders long")
+    got = affinity.rule_catalog(
+        {
+            "product_cooccurrence": frame(("Product:p", "Product:q", 2.0)),
+            "customer_similarity": frame(("Bought:x+E+Gold", "Product:q", 3.0), ("Bought:p", "Product:q", 4.0)),
+            "combo_product": frame(("Bought:x+E+Gold", "Product:q", 5.0), ("Bought:x+W+Gold", "Product:q", 6.0)),
+        }
+    ).orderBy("rule_id")
+    assert [(r.rule_id, r.type, r.antecedent, r.lift) for r in got.collect()] == [
+        ("R0001", "product_cooccurrence", "Product:p", 2.0),
+        ("R0002", "customer_similarity", "Bought:p", 4.0),
+        ("R0003", "customer_similarity", "Bought:x+E+Gold", 3.0),
+        ("R0004", "combo_product", "Bought:x+W+Gold", 6.0),
+    ]
+
+
+def test_steps_after_numbering_read_only_their_columns(spark):
+    rows = spark.range(1000).select("id", F.concat(F.lit("text "), F.col("id") % 50).alias("text"), (F.col("id") * 2).alias("twice"))
+    got = number_rows(rows, ["text", "id"], "n")
+    assert got.agg(F.min("n"), F.max("n"), F.countDistinct("n")).first()[:] == (1, 1000, 1000)
+    plan = got.groupBy("twice").agg(F.max("n"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<twice:bigint,_mid:bigint>" in plan
