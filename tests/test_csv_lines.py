@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from shelfmark.sources.tables import ORDER_LINES_SCHEMA, read_order_lines_csv
-from shelfmark.sources.writers import write_csv
+from shelfmark.sources.writers import ROWS_PER_CSV_FILE, read_csv, write_csv
 
 
 def _row(row_id, name, postal, ship_date, sales):
@@ -51,3 +51,13 @@ def test_word_headers_and_bad_values(spark):
     assert r.row_id == 7 and r.sub_category == "Paper" and r.customer_name == "O'Made, Up"
     assert r.product_name == 'Pad "Deluxe"' and r.postal_code is None and r.sales is None
     assert r.received_at == dt.datetime(2016, 2, 1, 10, 0, 0)
+
+
+def test_one_task_writes_several_files(spark):
+    rows = ROWS_PER_CSV_FILE + 1
+    src = spark.range(0, rows, 1, 1)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-files-"), "numbers")
+    write_csv(src, path)
+    back = read_csv(spark, path, src.schema, multi_line=True)
+    assert len(back.inputFiles()) == 2
+    assert back.distinct().count() == back.count() == rows
