@@ -7,8 +7,9 @@ partially in every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from shelfmark.functions.dates import year_month
 from shelfmark.operators.stats import exact_percentiles
@@ -85,10 +86,19 @@ def distinct_values(lines: DataFrame, columns: tuple[str, ...] = ("country", "ci
     return stacked.where(F.col("value").isNotNull()).distinct()
 
 
+def _row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all columns. Each value follows its length, so that different rows never give the same text."""
+    texts = [(F.unix_micros(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)).cast("string") for f in df.schema.fields]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Total rows and rows that repeat an earlier row in every column."""
+    """Total rows and rows that repeat an earlier row in every column.
+
+    Rows are told apart by their digests, which take far less memory and shuffle than whole rows.
+    """
     total = raw.agg(F.count(F.lit(1)).alias("total_rows"))
-    distinct = raw.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct = raw.select(_row_digest(raw).alias("_row")).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     return total.transform(with_row(distinct)).select(
         "total_rows", (F.col("total_rows") - F.col("_distinct")).alias("repeated_rows")
     )

@@ -1,9 +1,12 @@
+import datetime as dt
+
 import os
 from decimal import Decimal
 
 import pytest
 
 from shelfmark.operators import quality as Q
+from shelfmark.operators.profile import duplicate_rows
 from shelfmark.plans import quality as QP
 from tests.oracle import assert_same, duck
 
@@ -76,3 +79,15 @@ def test_each_check_flags_its_defect_and_spares_near_misses(spark):
     assert ("missing_postal", 3) in got
     assert ("ambiguous_city", 1) in got and ("ambiguous_city", 3) in got and ("ambiguous_city", 2) not in got
     assert ("order_prefix", None) in got
+
+
+def test_duplicate_rows_tells_values_apart_and_shuffles_digests_only(spark):
+    t = dt.datetime(2020, 1, 1, 0, 0, 0, 1)
+    rows = [
+        ("a", "bc", t), ("ab", "c", t), ("a", "bc", t), (None, "", t), ("", None, t), ("-", "", t), (None, None, None), (None, None, None),
+        ("a", "bc", t + dt.timedelta(microseconds=1)), ("1:a", "", t), ("", "1:a", t),
+    ]
+    counts = duplicate_rows(spark.createDataFrame(rows, "x string, y string, at timestamp"))
+    plan = counts._jdf.queryExecution().toString()
+    assert "hashpartitioning(_row" in plan and "hashpartitioning(x" not in plan
+    assert tuple(counts.first()) == (11, 2)
