@@ -57,3 +57,13 @@ def test_symbol_dictionary_matches_sql(spark, sf001):
 def test_symbol_usage_counts(spark, sf001):
     rows = {(r.vocabulary, r.value): r.uses for r in GP.symbol_usage(spark, sf001).collect()}
     assert rows[("category", "Furniture")] > 0
+
+
+def test_graph_removes_copies_once(spark, sf001):
+    vertices, edges = GP.graph_tables(spark, sf001)
+    for table in (vertices, edges):
+        assert "hashpartitioning(row_id" not in table._jdf.queryExecution().toString()
+    fresh_vertices, fresh_edges = G.build_graph(load_clean(spark, sf001))
+    assert sorted(edges.collect(), key=str) == sorted(fresh_edges.collect(), key=str)
+    key = lambda row: row.id
+    assert sorted(vertices.collect(), key=key) == sorted(fresh_vertices.collect(), key=key)
