@@ -89,6 +89,18 @@ def test_rules_that_begin_like_those_of_similar_products_are_kept_once(spark):
     ]
 
 
+def test_rules_are_not_shuffled_for_their_names(spark):
+    rules = spark.range(9).selectExpr("concat('Bought:', id) antecedent", "concat('Product:', id + 1) consequent", "2.0D lift")
+    names = spark.range(9).groupBy(F.col("id").cast("string").alias("product_id")).agg(F.max(F.lit("Pen")).alias("name"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = affinity.readable_rules(rules, names)
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert got.where("antecedent = 'Bought:8'").select("antecedent_product", "consequent_product").first()[:] == ("Pen", "9")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_steps_after_numbering_read_only_their_columns(spark):
     rows = spark.range(1000).select("id", F.concat(F.lit("text "), F.col("id") % 50).alias("text"), (F.col("id") * 2).alias("twice"))
     got = number_rows(rows, ["text", "id"], "n")
