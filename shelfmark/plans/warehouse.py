@@ -88,7 +88,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     load_id = new_load_id()
     out = os.path.join(output_dir or job_folder(spark, "warehouse"), f"{LOAD_KEY}={load_id}")
-    write_parquet(load_clean(spark, data_dir), os.path.join(out, CLEAN_LINES))
+    write_parquet(load_clean(spark, data_dir, whole=True), os.path.join(out, CLEAN_LINES))
     lines = spark.read.parquet(os.path.join(out, CLEAN_LINES))
     tables = W.build_warehouse(lines, lines)
 
