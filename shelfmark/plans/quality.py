@@ -54,9 +54,18 @@ def dq_order_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.dq_order_prefix(load_audit(spark, data_dir))
 
 
+# What the checks read of a line.
+CHECKED_COLUMNS = ("row_id", "order_id", "order_date", "ship_date", "order_date_text", "ship_date_text", "ship_mode", "customer_id", "customer_name",
+                   "country", "city", "state", "postal_code", "product_id", "product_name", "sales", "received_at")
+
+
 def _stored_findings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Findings of all checks as a stored table, so that counts and examples do not run the checks again."""
-    write_parquet(Q.all_findings(load_audit(spark, data_dir)), os.path.join(out, "findings"))
+    """Findings of all checks as a stored table, so that counts and examples do not run the checks again.
+
+    The lines are stored first: several checks read them, and each would drop resent copies anew.
+    """
+    write_parquet(load_audit(spark, data_dir, whole=True).select(*CHECKED_COLUMNS), os.path.join(out, "lines"))
+    write_parquet(Q.all_findings(spark.read.parquet(os.path.join(out, "lines"))), os.path.join(out, "findings"))
     return spark.read.parquet(os.path.join(out, "findings"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from shelfmark.operators import cleaning
 from shelfmark.plans.common import load_clean, store_clean
+from shelfmark.plans.quality import data_quality_audit
+from shelfmark.sources.tables import read_order_lines
 
 
 def test_every_row_id_stays_once(spark, monkeypatch):
@@ -27,3 +29,9 @@ def test_stored_lines_keep_the_order_of_the_export(spark, sf001):
     given = [r.row_id for r in load_clean(spark, sf001, dedupe=False).select("row_id").coalesce(1).collect()]
     assert sorted(stored) == sorted(set(given))
     assert [i for i in stored if i in set(once)] == [i for i in given if i in set(once)]
+
+
+def test_audit_stores_the_lines_once_for_all_checks(spark, sf001, tmp_path):
+    data_quality_audit(spark, sf001, str(tmp_path / "audit"))
+    lines = spark.read.parquet(str(tmp_path / "audit" / "lines"))
+    assert lines.count() == lines.select("row_id").distinct().count() == read_order_lines(spark, sf001).select("row_id").distinct().count()
